@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CLOCK, Clock
-from earshot.operators import approx, profiles, reports, sessions, staging
+from earshot.operators import approx, profiles, quality, reports, sessions, staging
 from earshot.plans import marts
 from earshot.plans.model import ListeningModel
 from earshot.session import new_run_dir, use_utc
@@ -323,3 +323,53 @@ def approx_episode_length_quartiles(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_listen_rate_quantiles_by_podcast(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_listen_rate_quantiles_by_podcast(model_for(spark, source_dir).fact)
+
+
+# --- Data quality ------------------------------------------------------------------------------
+
+
+def check_staging_quality(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    m = model_for(spark, source_dir, clock)
+    return quality.staging_checks(m.stg_events, m.stg_users, m.stg_episodes, clock.now)
+
+
+def check_intermediate_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return quality.intermediate_checks(m.events_enriched, m.session_metrics)
+
+
+def check_mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return quality.mart_checks(m.dim_users, m.dim_episodes, m.fact)
+
+
+def run_quality_checks(
+    spark: SparkSession,
+    source_dir: str,
+    clock: Clock = DEFAULT_CLOCK,
+    relation: str | None = None,
+    fail_on_error: bool = False,
+) -> DataFrame:
+    """The test run: build the marts, evaluate all 45 checks, store the results.
+
+    With ``fail_on_error`` the run raises :class:`earshot.operators.quality.QualityCheckFailed`
+    after storing the results when any check fails ('warn' does not fail it).
+    """
+    m = model_for(spark, source_dir, clock)
+    store = _store(spark, "run_quality_checks")
+    marts.build_marts(m, store)
+    dim_users, dim_episodes, fact = store.read(marts.DIM_USERS), store.read(marts.DIM_EPISODES), store.read(marts.FACT)
+    results = (
+        quality.staging_checks(m.stg_events, m.stg_users, m.stg_episodes, clock.now)
+        .unionByName(quality.intermediate_checks(m.events_enriched, m.session_metrics))
+        .unionByName(quality.mart_checks(dim_users, dim_episodes, fact))
+    )
+    if relation is not None:
+        from pyspark.sql import functions as F
+
+        results = results.filter(F.col("relation") == relation)
+    store.write("quality_results", results)
+    stored = store.read("quality_results")
+    if fail_on_error:
+        quality.assert_passing(stored)
+    return stored
