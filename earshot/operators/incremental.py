@@ -1,0 +1,212 @@
+"""Incremental maintenance: merge event deliveries, refresh sessions and the daily mart, backfill.
+
+Storage layout (plain Parquet, no table format with MERGE is assumed):
+
+* **Event store** -- distinct typed events, append-only, partitioned by ``pair_bucket`` (a hash
+  of user and episode) and tagged with the ``delivery`` that first brought each event. Merging a
+  delivery anti-joins its distinct events against the store's buckets the delivery touches
+  (the broadcast list of buckets is bounded by the bucket count, so dynamic partition pruning
+  limits the scan) and appends only new events.
+* **Bucketed tables** -- the session fact (bucketed by user and episode) and the daily mart
+  (bucketed by user). Replacing the rows of some keys rewrites only the bucket partitions those
+  keys hash to (dynamic partition overwrite). The new bucket contents are checkpointed to the
+  shared checkpoint folder first, because the write replaces files the plan reads.
+
+Replays are safe. A delivery's tag marks its events, so re-running a delivery (or a micro-batch
+replayed after a failure) finds the same touched sessions even when its events were already
+appended, recomputes them from the full history and writes the same rows.
+
+Lifetime sessions never close: a late event can move a session's first event, date and key, so
+sessions are replaced by (user, episode), never by key, and recomputed from all their events.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earshot.operators.activity import daily_user_activity
+from earshot.operators.sessions import session_fact, session_metrics
+from earshot.session import checkpoint_dir
+from earshot.sources.tables import TableStore
+
+EVENT_KEY = ("event_type", "user_id", "episode_id", "event_timestamp", "duration_seconds")
+PAIR = ("user_id", "episode_id")
+DELIVERY = "delivery"
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(cols: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> list[Column]:
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
+
+
+class BucketedTable:
+    """A stored table hash-partitioned by ``bucket_keys`` into ``buckets`` partitions."""
+
+    def __init__(self, store: TableStore, name: str, bucket_keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.name = name
+        self.bucket_keys = tuple(bucket_keys)
+        self.buckets = buckets
+        self.bucket_col = f"{name}_bucket"
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.bucket_col, _bucket(self.bucket_keys, self.buckets))
+
+    def create(self, df: DataFrame) -> None:
+        self.store.write(self.name, self._with_bucket(df), partition_by=[self.bucket_col])
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name).drop(self.bucket_col)
+
+    def _touched_buckets(self, keys: DataFrame) -> DataFrame:
+        # At most `buckets` rows: a broadcast of proven bounded size.
+        return F.broadcast(self._with_bucket(keys).select(self.bucket_col).distinct())
+
+    def rows_of(self, keys: DataFrame, match: Sequence[str]) -> DataFrame:
+        """Stored rows whose ``match`` columns equal a row of ``keys`` (NULLs equal)."""
+        stored = self.store.read(self.name).join(self._touched_buckets(keys), self.bucket_col, "left_semi")
+        return stored.alias("s").join(keys.select(*match).alias("k"), _null_safe_on("s", "k", match), "left_semi").drop(
+            self.bucket_col
+        )
+
+    def replace(self, keys: DataFrame, match: Sequence[str], rows: DataFrame) -> None:
+        """Replace the stored rows of ``keys`` (matched on ``match``, NULLs equal) by ``rows``.
+
+        Only bucket partitions that ``keys`` hash to are rewritten. Every key's bucket must keep
+        at least one row afterwards (true for sessions and user-days, which move but never vanish
+        from a user), since an emptied partition is not rewritten.
+        """
+        touched = self._touched_buckets(keys)
+        stored = self.store.read(self.name).join(touched, self.bucket_col, "left_semi")
+        kept = stored.alias("s").join(keys.select(*match).alias("k"), _null_safe_on("s", "k", match), "left_anti")
+        checkpoint_dir(kept.sparkSession)
+        new_contents = kept.unionByName(self._with_bucket(rows)).checkpoint(eager=True)
+        self.store.replace_partitions(self.name, new_contents, [self.bucket_col])
+
+
+class EventStore:
+    """Append-only store of distinct typed events, partitioned by user-and-episode bucket."""
+
+    def __init__(self, store: TableStore, name: str = "events", buckets: int = DEFAULT_BUCKETS):
+        self.table = BucketedTable(store, name, PAIR, buckets)
+
+    def create(self, distinct_events: DataFrame, delivery: str) -> None:
+        self.table.create(distinct_events.withColumn(DELIVERY, F.lit(delivery)))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def merge(self, distinct_events: DataFrame, delivery: str) -> DataFrame:
+        """Append the delivery's events not already stored; returns the (user, episode) pairs it touches.
+
+        Touched pairs are those of the delivery's new events, found again from the delivery tag
+        when a replay finds its events already stored.
+        """
+        t = self.table
+        stored = t.store.read(t.name).join(t._touched_buckets(distinct_events.select(*PAIR)), t.bucket_col, "left_semi")
+        fresh = distinct_events.alias("n").join(stored.alias("s"), _null_safe_on("n", "s", EVENT_KEY), "left_anti")
+        fresh = fresh.select(*[F.col(f"n.{c}") for c in distinct_events.columns]).withColumn(DELIVERY, F.lit(delivery))
+        t.store.append(t.name, t._with_bucket(fresh), partition_by=[t.bucket_col])
+        return t.store.read(t.name).filter(F.col(DELIVERY) == delivery).select(*PAIR).distinct()
+
+    def history(self, pairs: DataFrame) -> DataFrame:
+        """All stored events of the given (user, episode) pairs."""
+        return self.table.rows_of(pairs, PAIR).drop(DELIVERY)
+
+
+def refresh_sessions(
+    events: EventStore, fact: BucketedTable, episodes: DataFrame, touched_pairs: DataFrame, delivery: str
+) -> DataFrame:
+    """Recompute the sessions of ``touched_pairs`` from their full history and replace them.
+
+    Returns the user-days of the replaced and the new sessions (the user-days a changed session
+    left or entered). They are recorded under the delivery's tag before the fact is rewritten, so
+    a replay after a failure still sees the days that sessions left.
+    """
+    store = fact.store
+    pairs = touched_pairs.checkpoint(eager=True)
+    old_days = fact.rows_of(pairs, PAIR).select("user_id", "session_date")
+    new_rows = session_fact(session_metrics(events.history(pairs), episodes)).checkpoint(eager=True)
+    changed = old_days.unionByName(new_rows.select("user_id", "session_date")).distinct()
+    store.append(CHANGED_DAYS, changed.withColumn(DELIVERY, F.lit(delivery)))
+    fact.replace(pairs, PAIR, new_rows)
+    return store.read(CHANGED_DAYS).filter(F.col(DELIVERY) == delivery).select("user_id", "session_date").distinct()
+
+
+CHANGED_DAYS = "changed_user_days"
+
+
+def refresh_daily_activity(daily: BucketedTable, fact: BucketedTable, dim_users: DataFrame, changed_days: DataFrame) -> None:
+    """Recompute the daily mart rows of the changed user-days in full; empty user-days disappear."""
+    keys = ("user_id", "session_date")
+    changed_days = changed_days.checkpoint(eager=True)
+    sessions_of_days = fact.read().alias("f").join(
+        changed_days.alias("d"), _null_safe_on("f", "d", keys), "left_semi"
+    )
+    daily.replace(changed_days, keys, daily_user_activity(sessions_of_days, dim_users))
+
+
+class IncrementalMarts:
+    """The event store, the session fact and the daily mart, kept current delivery by delivery."""
+
+    def __init__(self, store: TableStore, episodes: DataFrame, dim_users: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        checkpoint_dir(store.spark)
+        self.store = store
+        self.episodes = episodes
+        self.dim_users = dim_users
+        self.events = EventStore(store, "events", buckets)
+        self.fact = BucketedTable(store, "fact_listening_sessions", PAIR, buckets)
+        self.daily = BucketedTable(store, "mart_daily_user_activity", ("user_id",), buckets)
+
+    def create(self, distinct_events: DataFrame, delivery: str = "initial") -> None:
+        """Full build from a first delivery's distinct events."""
+        self.events.create(distinct_events, delivery)
+        self.fact.create(session_fact(session_metrics(self.events.read().drop(DELIVERY), self.episodes)))
+        self.daily.create(daily_user_activity(self.fact.read(), self.dim_users))
+
+    def apply(self, distinct_events: DataFrame, delivery: str, daily: bool = True) -> None:
+        """Merge a delivery's distinct events and refresh what they touch."""
+        touched = self.events.merge(distinct_events, delivery)
+        changed_days = refresh_sessions(self.events, self.fact, self.episodes, touched, delivery)
+        if daily:
+            refresh_daily_activity(self.daily, self.fact, self.dim_users, changed_days)
+
+
+BACKFILL_COLUMNS = (
+    "session_key",
+    "user_id",
+    "episode_id",
+    "session_date",
+    "session_start",
+    "session_end",
+    "total_listen_duration",
+    "completed_episode",
+    "listen_through_rate",
+    "engagement_score",
+)
+
+
+def backfill(store: TableStore, name: str, rebuilt_fact: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Replace the ``session_date`` partitions from ``start`` to ``end`` of a date-partitioned fact.
+
+    ``rebuilt_fact`` is the fact recomputed from the complete event history, so sessions whose
+    events lie partly outside the range are right. Dates in the range that end up with no
+    sessions are overwritten with an empty partition; dates outside the range are not touched.
+    """
+    in_range = F.col("session_date").between(F.lit(start), F.lit(end))
+    fresh = rebuilt_fact.filter(in_range).select(*BACKFILL_COLUMNS)
+    store.replace_partitions(name, fresh, ["session_date"])
+    # Dates of the range (a parameter-bounded list) that held rows before but have none now.
+    stored_dates = {r[0] for r in store.read(name).filter(in_range).select("session_date").distinct().collect()}
+    fresh_dates = {r[0] for r in fresh.select("session_date").distinct().collect()}
+    empty = fresh.limit(0).drop("session_date")
+    for day in sorted(stored_dates - fresh_dates):
+        empty.write.mode("overwrite").parquet(f"{store.path(name)}/session_date={day.isoformat()}")

@@ -112,9 +112,10 @@ def _daily(fact: str) -> str:
     """
 
 
-MODEL_CTES = f"""
+def _model_ctes(events: str) -> str:
+    return f"""
 WITH
-stg_events AS ({_stg_events('event_logs')}),
+stg_events AS ({_stg_events(events)}),
 stg_users AS (
   SELECT user_id, CASE WHEN signup_date IS NULL OR signup_date = '' THEN NULL ELSE CAST(signup_date AS DATE) END
     AS signup_date, country
@@ -158,6 +159,11 @@ daily_daily_grain AS ({_daily('fact_daily')})
 """
 
 
+MODEL_CTES = _model_ctes("event_logs")
+BOTH_DELIVERIES = "(SELECT * FROM event_logs UNION ALL SELECT * FROM event_updates)"
+UNION_CTES = _model_ctes(BOTH_DELIVERIES)
+
+
 def _q(body: str, more_ctes: str = "") -> str:
     return MODEL_CTES + (f", {more_ctes}\n" if more_ctes else "") + body
 
@@ -465,3 +471,31 @@ FROM (SELECT
   (SELECT CAST(coalesce(sum(total_listen_duration), 0) AS BIGINT) FROM daily_session_metrics) AS c,
   (SELECT CAST(coalesce(sum(total_daily_listen_duration), 0) AS BIGINT) FROM daily) AS d)
 """)
+
+MERGE_EVENT_DELIVERIES_SQL = UNION_CTES + "SELECT * FROM distinct_events"
+REFRESH_SESSIONS_INCREMENTAL_SQL = UNION_CTES + "SELECT * FROM fact"
+REFRESH_DAILY_ACTIVITY_INCREMENTAL_SQL = UNION_CTES + "SELECT * FROM daily"
+
+_BACKFILL_COLS = ("session_key, user_id, episode_id, session_date, session_start, session_end, total_listen_duration, "
+                  "completed_episode, listen_through_rate, engagement_score")
+BACKFILL_SESSION_DATES_SQL = (
+    f"SELECT {_BACKFILL_COLS} FROM ({MODEL_CTES} SELECT * FROM fact) "
+    "WHERE session_date IS NULL OR session_date NOT BETWEEN DATE '2024-04-01' AND DATE '2024-04-30' "
+    f"UNION ALL SELECT {_BACKFILL_COLS} FROM ({UNION_CTES} SELECT * FROM fact) "
+    "WHERE session_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'"
+)
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH logs AS ({_stg_events('event_logs')}), upd AS ({_stg_events('event_updates')}),
+marked AS (
+  SELECT u.*, EXISTS (SELECT 1 FROM logs l WHERE l.event_type IS NOT DISTINCT FROM u.event_type
+      AND l.user_id IS NOT DISTINCT FROM u.user_id AND l.episode_id IS NOT DISTINCT FROM u.episode_id
+      AND l.event_timestamp IS NOT DISTINCT FROM u.event_timestamp
+      AND l.duration_seconds IS NOT DISTINCT FROM u.duration_seconds) AS resent,
+    EXISTS (SELECT 1 FROM logs l WHERE l.user_id = u.user_id AND l.episode_id = u.episode_id) AS existing
+  FROM upd u)
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS update_rows, count_if(resent) AS resent_rows,
+  count_if(NOT resent) AS new_rows,
+  count(DISTINCT CASE WHEN NOT resent AND existing THEN (user_id, episode_id) END) AS touched_sessions
+FROM marked GROUP BY 1
+"""

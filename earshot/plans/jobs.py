@@ -8,10 +8,12 @@ the session's warehouse and return the stored table read back. The clock is fixe
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CLOCK, Clock
-from earshot.operators import approx, profiles, quality, reports, sessions, staging
+from earshot.operators import approx, incremental, profiles, quality, reports, sessions, staging
 from earshot.plans import marts
 from earshot.plans.model import ListeningModel
 from earshot.session import new_run_dir, use_utc
@@ -23,7 +25,12 @@ def model_for(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK
     """The listening model over one delivery folder (events from ``events``)."""
     use_utc(spark)
     raw = RawSources(spark, source_dir)
-    raw_events = raw.event_logs() if events == "event_logs" else raw.event_updates()
+    if events == "event_logs":
+        raw_events = raw.event_logs()
+    elif events == "event_updates":
+        raw_events = raw.event_updates()
+    else:  # both deliveries: the complete event log
+        raw_events = raw.event_logs().unionByName(raw.event_updates())
     return ListeningModel(raw_events, raw.users(), raw.episodes(), clock)
 
 
@@ -373,3 +380,54 @@ def run_quality_checks(
     if fail_on_error:
         quality.assert_passing(stored)
     return stored
+
+
+# --- Incremental maintenance -------------------------------------------------------------------
+
+BACKFILL_START = dt.date(2024, 4, 1)
+BACKFILL_END = dt.date(2024, 4, 30)
+
+
+def _incremental_marts(spark: SparkSession, source_dir: str, job: str) -> tuple[incremental.IncrementalMarts, ListeningModel]:
+    logs = model_for(spark, source_dir)
+    marts_ = incremental.IncrementalMarts(_store(spark, job), logs.stg_episodes, logs.dim_users)
+    return marts_, logs
+
+
+def merge_event_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store event_logs as distinct typed events, then merge event_updates into the store."""
+    logs = model_for(spark, source_dir)
+    updates = model_for(spark, source_dir, events="event_updates")
+    events = incremental.EventStore(_store(spark, "merge_event_deliveries"))
+    events.create(logs.distinct_events, "event_logs")
+    events.merge(updates.distinct_events, "event_updates")
+    return events.read().drop(incremental.DELIVERY)
+
+
+def refresh_sessions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact from event_logs, then refresh only the sessions event_updates touches."""
+    marts_, _ = _incremental_marts(spark, source_dir, "refresh_sessions_incremental")
+    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs")
+    marts_.apply(model_for(spark, source_dir, events="event_updates").distinct_events, "event_updates", daily=False)
+    return marts_.fact.read()
+
+
+def refresh_daily_activity_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts from event_logs, then refresh the user-days event_updates changes."""
+    marts_, _ = _incremental_marts(spark, source_dir, "refresh_daily_activity_incremental")
+    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs")
+    marts_.apply(model_for(spark, source_dir, events="event_updates").distinct_events, "event_updates", daily=True)
+    return marts_.daily.read()
+
+
+def backfill_session_dates(
+    spark: SparkSession, source_dir: str, start: dt.date = BACKFILL_START, end: dt.date = BACKFILL_END
+) -> DataFrame:
+    """Store the fact from event_logs by session date, then rebuild one date range from both deliveries."""
+    store = _store(spark, "backfill_session_dates")
+    name = "fact_by_session_date"
+    stored = model_for(spark, source_dir).fact.select(*incremental.BACKFILL_COLUMNS)
+    store.write(name, stored, partition_by=["session_date"])
+    rebuilt = model_for(spark, source_dir, events="both").fact
+    incremental.backfill(store, name, rebuilt, start, end)
+    return store.read(name).select(*incremental.BACKFILL_COLUMNS)
