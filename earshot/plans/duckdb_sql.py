@@ -499,3 +499,29 @@ SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS update_rows, cou
   count(DISTINCT CASE WHEN NOT resent AND existing THEN (user_id, episode_id) END) AS touched_sessions
 FROM marked GROUP BY 1
 """
+
+STREAM_CLEAN_EVENTS_SQL = _q("SELECT * FROM distinct_events")
+
+STREAM_EVENT_COUNTS_PER_WINDOW_SQL = _q("""
+SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_timestamp) + INTERVAL 5 MINUTE AS window_end, event_type,
+  count(*) AS events, count(DISTINCT user_id) AS listeners
+FROM distinct_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+STREAM_QUALITY_COUNTS_SQL = _q("""
+SELECT outcome, count(*) AS rows FROM (
+  SELECT CASE WHEN user_id IS NULL OR user_id = '' THEN 'missing_user'
+    WHEN episode_id IS NULL OR episode_id = '' THEN 'missing_episode'
+    WHEN event_type IS NULL OR event_type NOT IN ('play', 'pause', 'seek', 'complete') THEN 'bad_event_type'
+    WHEN "timestamp" IS NULL OR "timestamp" = '' OR "timestamp" = 'malformed-date' THEN 'missing_timestamp'
+    ELSE 'accepted' END AS outcome FROM event_logs
+  UNION ALL SELECT 'unparsed_timestamp' FROM stg_events WHERE event_timestamp IS NULL
+  UNION ALL SELECT 'unparsed_duration' FROM (SELECT duration FROM event_logs
+    WHERE user_id <> '' AND episode_id <> '' AND event_type IN ('play', 'pause', 'seek', 'complete')
+      AND "timestamp" <> '' AND "timestamp" <> 'malformed-date' AND duration IS NOT NULL
+      AND CASE WHEN isfinite(try_cast(trim(duration) AS DOUBLE))
+               AND round(try_cast(trim(duration) AS DOUBLE)) BETWEEN -2147483648 AND 2147483647
+          THEN false ELSE true END))
+GROUP BY outcome
+""")

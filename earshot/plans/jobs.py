@@ -16,9 +16,10 @@ from earshot.config import DEFAULT_CLOCK, Clock
 from earshot.operators import approx, incremental, profiles, quality, reports, sessions, staging
 from earshot.plans import marts
 from earshot.plans.model import ListeningModel
-from earshot.session import new_run_dir, use_utc
+from earshot.session import new_progress_dir, new_run_dir, use_utc
 from earshot.sources.raw import RawSources
 from earshot.sources.tables import TableStore, publish_views
+from earshot.streaming import jobs as streaming
 
 
 def model_for(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, events: str = "event_logs") -> ListeningModel:
@@ -431,3 +432,72 @@ def backfill_session_dates(
     rebuilt = model_for(spark, source_dir, events="both").fact
     incremental.backfill(store, name, rebuilt, start, end)
     return store.read(name).select(*incremental.BACKFILL_COLUMNS)
+
+
+# --- Streaming ---------------------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, source_dir: str, delivery: str = "event_logs") -> DataFrame:
+    use_utc(spark)
+    return streaming.read_feed(spark, source_dir, f"{delivery}.parquet")
+
+
+def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct typed events of the feed, stored micro-batch by micro-batch."""
+    store = _store(spark, "stream_clean_events")
+    return streaming.clean_events_stream(
+        spark, _feed(spark, source_dir), store, new_progress_dir(spark, "stream_clean_events")
+    )
+
+
+def stream_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime sessions kept current from the feed, upserted by session group."""
+    m = model_for(spark, source_dir)
+    marts_ = streaming.sessions_stream(
+        spark, _feed(spark, source_dir), m.stg_episodes, m.dim_users, _store(spark, "stream_session_metrics"),
+        new_progress_dir(spark, "stream_session_metrics"), daily=False,
+    )
+    return marts_.fact.read().select(*sessions.SESSION_COLUMNS)
+
+
+def stream_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily user activity mart kept current from the feed."""
+    m = model_for(spark, source_dir)
+    marts_ = streaming.sessions_stream(
+        spark, _feed(spark, source_dir), m.stg_episodes, m.dim_users, _store(spark, "stream_daily_user_activity"),
+        new_progress_dir(spark, "stream_daily_user_activity"), daily=True,
+    )
+    return marts_.daily.read()
+
+
+def stream_event_counts_per_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events and listeners per five-minute window and event type, from the feed."""
+    return streaming.event_counts_stream(
+        spark, _feed(spark, source_dir), _store(spark, "stream_event_counts_per_window"),
+        new_progress_dir(spark, "stream_event_counts_per_window"),
+    )
+
+
+def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running accepted and rejected counts per outcome, from the feed."""
+    return streaming.quality_counts_stream(
+        spark, _feed(spark, source_dir), _store(spark, "stream_quality_counts"),
+        new_progress_dir(spark, "stream_quality_counts"),
+    )
+
+
+def stream_future_event_alerts(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Alerts for events stamped after the run clock, appended as they arrive."""
+    return streaming.future_event_alerts_stream(
+        spark, _feed(spark, source_dir), clock.now, _store(spark, "stream_future_event_alerts"),
+        new_progress_dir(spark, "stream_future_event_alerts"),
+    )
+
+
+def stream_daily_sessions_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sessions finalised behind a one-day event-time watermark."""
+    m = model_for(spark, source_dir)
+    return streaming.daily_sessions_watermarked_stream(
+        spark, _feed(spark, source_dir), m.stg_episodes, _store(spark, "stream_daily_sessions_watermarked"),
+        new_progress_dir(spark, "stream_daily_sessions_watermarked"),
+    )
