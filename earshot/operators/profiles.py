@@ -184,7 +184,8 @@ def source_freshness(stg_events: DataFrame, now: dt.datetime, max_age: dt.timede
         F.max(F.when(ts <= now_ts, ts)).alias("latest_event_timestamp"),
         F.count_if(ts > now_ts).alias("events_after_now"),
     )
-    age = F.unix_seconds(now_ts) - F.unix_seconds(F.col("latest_event_timestamp"))
+    # Whole seconds: the microsecond difference (never negative here) truncated.
+    age = F.floor((F.unix_micros(now_ts) - F.unix_micros(F.col("latest_event_timestamp"))) / F.lit(1_000_000))
     return agg.select(
         "latest_event_timestamp",
         age.cast("long").alias("age_seconds"),

@@ -373,8 +373,8 @@ SOURCE_FRESHNESS_SQL = _q("""
 SELECT latest AS latest_event_timestamp, age AS age_seconds, coalesce(age > 86400, true) AS is_stale,
   events_after_now
 FROM (SELECT max(CASE WHEN event_timestamp <= TIMESTAMP '2024-05-02 00:00:00' THEN event_timestamp END) AS latest,
-        CAST(epoch(TIMESTAMP '2024-05-02 00:00:00') - epoch(max(CASE WHEN event_timestamp <= TIMESTAMP
-          '2024-05-02 00:00:00' THEN event_timestamp END)) AS BIGINT) AS age,
+        (epoch_us(TIMESTAMP '2024-05-02 00:00:00') - epoch_us(max(CASE WHEN event_timestamp <= TIMESTAMP
+          '2024-05-02 00:00:00' THEN event_timestamp END))) // 1000000 AS age,
         count_if(event_timestamp > TIMESTAMP '2024-05-02 00:00:00') AS events_after_now FROM stg_events)
 """)
 

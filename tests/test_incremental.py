@@ -1,0 +1,34 @@
+"""Incremental maintenance equals a rebuild and is safe to replay."""
+
+from __future__ import annotations
+
+from earshot.operators.incremental import IncrementalMarts
+from earshot.plans import jobs
+from earshot.session import new_run_dir
+from earshot.sources.tables import TableStore
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_applying_a_delivery_twice_changes_nothing(spark, sf0001):
+    logs = jobs.model_for(spark, sf0001)
+    updates = jobs.model_for(spark, sf0001, events="event_updates")
+    marts = IncrementalMarts(TableStore(spark, new_run_dir(spark, "test_replay")), logs.stg_episodes, logs.dim_users,
+                             buckets=8)
+    marts.create(logs.distinct_events, "logs")
+    marts.apply(updates.distinct_events, "updates")
+    fact_once, daily_once, events_once = _sorted(marts.fact.read()), _sorted(marts.daily.read()), marts.events.read().count()
+    marts.apply(updates.distinct_events, "updates")
+    assert _sorted(marts.fact.read()) == fact_once
+    assert _sorted(marts.daily.read()) == daily_once
+    assert marts.events.read().count() == events_once
+    both = jobs.model_for(spark, sf0001, events="both")
+    assert fact_once == _sorted(both.fact)
+    assert daily_once == _sorted(both.daily_activity)
+
+
+def test_merge_of_same_delivery_is_a_no_op(spark, sf0001):
+    first = jobs.merge_event_deliveries(spark, sf0001)
+    assert first.count() == jobs.model_for(spark, sf0001, events="both").distinct_events.count()
