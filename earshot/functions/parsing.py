@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event time grammar: yyyy-MM-dd, a space or T, HH:mm:ss, an optional fraction and an
-# optional Z or +hh:mm / -hh:mm offset. Text without an offset is UTC.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-# The one alternative layout the feed uses: yyyy/MM/dd HH:mm:ss (UTC).
-SLASH_TIME_PATTERN = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+# optional Z or +hh:mm / -hh:mm offset; or yyyy/MM/dd HH:mm:ss. Text without an offset is UTC.
+EVENT_TIME_PATTERN = (
+    r"^\d{4}(-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?"
+    r"|/\d{2}/\d{2} \d{2}:\d{2}:\d{2})$"
+)
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Release text: a yyyy-MM-dd date, alone or followed by a time after a space or T.
 RELEASE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?$"
@@ -23,20 +23,20 @@ RELEASE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?$"
 # other ASCII white space characters.
 EDGE_SPACE = " \t\n\r\f\u000b "
 
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
-
 
 def parse_event_time(text: Column) -> Column:
     """Event time text -> TIMESTAMP (an instant), NULL for text outside the grammar.
 
     Impossible calendar dates (2024-02-30, 0000-00-00) give NULL. Offsets are converted to UTC;
     text without an offset is read as UTC whatever the session time zone is, because an explicit
-    ``Z`` is appended before Spark's own string-to-timestamp cast.
+    ``Z`` is appended before Spark's own string-to-timestamp cast. One regular expression checks
+    the grammar; the rest are fixed-position character tests.
     """
-    normal = F.when(text.rlike(SLASH_TIME_PATTERN), F.translate(text, "/", "-")).otherwise(text)
-    with_zone = F.when(normal.rlike(OFFSET_SUFFIX_PATTERN), normal).otherwise(F.concat(normal, F.lit("Z")))
-    return F.when(normal.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
+    slash = F.substring(text, 5, 1) == "/"
+    has_offset = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    normal = F.when(slash, F.translate(text, "/", "-")).otherwise(text)
+    instant = F.when(has_offset, text).otherwise(F.concat(normal, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(EVENT_TIME_PATTERN), instant)
 
 
 def parse_duration(text: Column) -> Column:

@@ -166,11 +166,12 @@ class IncrementalMarts:
         self.fact = BucketedTable(store, "fact_listening_sessions", PAIR, buckets)
         self.daily = BucketedTable(store, "mart_daily_user_activity", ("user_id",), buckets)
 
-    def create(self, distinct_events: DataFrame, delivery: str = "initial") -> None:
-        """Full build from a first delivery's distinct events."""
+    def create(self, distinct_events: DataFrame, delivery: str = "initial", daily: bool = True) -> None:
+        """Full build from a first delivery's distinct events (the daily mart only if asked)."""
         self.events.create(distinct_events, delivery)
         self.fact.create(session_fact(session_metrics(self.events.read().drop(DELIVERY), self.episodes)))
-        self.daily.create(daily_user_activity(self.fact.read(), self.dim_users))
+        if daily:
+            self.daily.create(daily_user_activity(self.fact.read(), self.dim_users))
 
     def apply(self, distinct_events: DataFrame, delivery: str, daily: bool = True) -> None:
         """Merge a delivery's distinct events and refresh what they touch."""

@@ -363,8 +363,8 @@ def run_quality_checks(
     With ``fail_on_error`` the run raises :class:`earshot.operators.quality.QualityCheckFailed`
     after storing the results when any check fails ('warn' does not fail it).
     """
-    m = model_for(spark, source_dir, clock)
     store = _store(spark, "run_quality_checks")
+    m = model_for(spark, source_dir, clock).materialize_events(store)
     marts.build_marts(m, store)
     dim_users, dim_episodes, fact = store.read(marts.DIM_USERS), store.read(marts.DIM_EPISODES), store.read(marts.FACT)
     results = (
@@ -408,7 +408,7 @@ def merge_event_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_sessions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from event_logs, then refresh only the sessions event_updates touches."""
     marts_, _ = _incremental_marts(spark, source_dir, "refresh_sessions_incremental")
-    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs")
+    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs", daily=False)
     marts_.apply(model_for(spark, source_dir, events="event_updates").distinct_events, "event_updates", daily=False)
     return marts_.fact.read()
 

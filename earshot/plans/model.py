@@ -91,6 +91,20 @@ class ListeningModel:
     def daily_activity_daily_grain(self) -> DataFrame:
         return activity.daily_user_activity(self.fact_daily, self.dim_users)
 
+    def materialize_events(self, store) -> "ListeningModel":
+        """Store the distinct events once and base every later relation on the stored copy.
+
+        Jobs that read the event pipeline several times (checks of intermediate relations plus
+        the marts) then parse and deduplicate the raw events once; the stored table also cuts
+        the lineage, so a lost executor recomputes from it rather than from the raw delivery.
+        """
+        store.write("distinct_events", self.distinct_events)
+        self.__dict__["distinct_events"] = store.read("distinct_events")
+        for name in ("events_enriched", "session_metrics", "daily_session_metrics", "fact", "fact_daily",
+                     "daily_activity", "daily_activity_daily_grain"):
+            self.__dict__.pop(name, None)
+        return self
+
     def relations(self) -> dict[str, DataFrame]:
         """Staging and intermediate relations under their published names."""
         return {

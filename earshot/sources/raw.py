@@ -72,6 +72,21 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in too few splits over the cluster's parallelism.
+
+    A delivery written as one large row group is read by a single task, which would then parse
+    and pre-aggregate every row alone. Large inputs already have many splits and are left as they
+    are, so this adds no shuffle at scale. Rows are hashed on all their columns, which spreads
+    them evenly (a hot user or episode is not kept together) without the local sort a
+    round-robin repartition needs for deterministic retries.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target, *df.columns)
+    return df
+
+
 class RawSources:
     """The raw tables of one delivery folder, read lazily with their declared schemas."""
 
@@ -84,10 +99,10 @@ class RawSources:
         return read_declared(self.spark, table_path(self.source_dir, name), SCHEMAS[name], self.fmt)
 
     def event_logs(self) -> DataFrame:
-        return self._read("event_logs")
+        return spread(self._read("event_logs"))
 
     def event_updates(self) -> DataFrame:
-        return self._read("event_updates")
+        return spread(self._read("event_updates"))
 
     def users(self) -> DataFrame:
         return self._read("users")

@@ -23,7 +23,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as table ``name``, replacing all earlier contents."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -31,14 +31,15 @@ class TableStore:
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions of table ``name`` that ``df`` has rows for."""
         (
-            df.write.mode("overwrite")
+            _clustered(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
+        writer = _clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -54,6 +55,15 @@ class TableStore:
             return False
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows of a partitioned write by partition value, so each partition gets few files.
+
+    The rebalance hint lets adaptive execution split a hot partition value over several tasks
+    and merge small ones, instead of sending every row of one value to one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def publish_views(frames: Mapping[str, DataFrame]) -> list[str]:
     """Make relations queryable by name in Spark SQL without storing them."""
     for name, df in frames.items():
