@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.parsing import utc_hour
+from earshot.functions.parsing import utc_date, utc_hour, whole_epoch_seconds
 from earshot.functions.rounding import exact_mean, mean_of_rounded, round_ratio
 
 
@@ -491,3 +491,50 @@ def listening_hour_profile(distinct_events: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("duration_seconds"), F.lit(0)).cast("long")).alias("listened_seconds"),
         )
     )
+
+
+def episode_completion_latency(distinct_events: DataFrame) -> DataFrame:
+    """How long listeners take to finish an episode, per episode.
+
+    For each user and episode with a complete event: whole seconds from the first event to the
+    first complete event. Per episode: completed sessions, mean and longest time to complete in
+    minutes (1 place), and the percentage finished on the UTC day they started (2 places).
+    """
+    timed = distinct_events.filter(F.col("event_timestamp").isNotNull())
+    per_session = timed.groupBy("user_id", "episode_id").agg(
+        F.min("event_timestamp").alias("started"),
+        F.min(F.when(F.col("event_type") == "complete", F.col("event_timestamp"))).alias("completed"),
+    ).filter(F.col("completed").isNotNull())
+    seconds = whole_epoch_seconds(F.col("completed")) - whole_epoch_seconds(F.col("started"))
+    same_day = (utc_date(F.col("completed")) == utc_date(F.col("started"))).cast("long")
+    return (
+        per_session.select("episode_id", seconds.alias("seconds"), same_day.alias("same_day"))
+        .groupBy("episode_id")
+        .agg(
+            F.count(F.lit(1)).alias("completed_sessions"),
+            round_ratio(F.sum("seconds"), F.count(F.lit(1)) * 60, 1).alias("avg_minutes_to_complete"),
+            round_ratio(F.max("seconds"), 60, 1).alias("max_minutes_to_complete"),
+            round_ratio(F.sum("same_day") * 100, F.count(F.lit(1)), 2).alias("same_day_pct"),
+        )
+    )
+
+
+def resumed_listening_share(fact: DataFrame) -> DataFrame:
+    """Per podcast, lifetime sessions whose events span more than one UTC date.
+
+    Lifetime sessions are dated by their first event, so listening resumed on later days is
+    credited to the first day; this sizes that effect: sessions, resumed sessions, their share
+    (2 places) and the minutes listened in resumed sessions (2 places).
+    """
+    resumed = utc_date(F.col("session_end")) > F.col("session_date")
+    return (
+        fact.filter(F.col("podcast_id").isNotNull())
+        .groupBy("podcast_id")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(resumed).alias("resumed_sessions"),
+            _minutes(F.sum(F.when(resumed, F.col("total_listen_duration")).otherwise(0))).alias("resumed_listen_minutes"),
+        )
+        .withColumn("resumed_pct", round_ratio(F.col("resumed_sessions") * 100, F.col("sessions"), 2))
+        .select("podcast_id", "sessions", "resumed_sessions", "resumed_pct", "resumed_listen_minutes")
+    )

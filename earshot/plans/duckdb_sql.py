@@ -525,3 +525,25 @@ SELECT outcome, count(*) AS rows FROM (
           THEN false ELSE true END))
 GROUP BY outcome
 """)
+
+EPISODE_COMPLETION_LATENCY_SQL = _q(f"""
+SELECT episode_id, count(*) AS completed_sessions, {_r('sum(secs)', 'count(*) * 60', 1)} AS avg_minutes_to_complete,
+  {_r('max(secs)', '60', 1)} AS max_minutes_to_complete,
+  {_r('100 * count_if(CAST(completed AS DATE) = CAST(started AS DATE))', 'count(*)', 2)} AS same_day_pct
+FROM (SELECT episode_id, started, completed,
+        (epoch_us(completed) - epoch_us(completed) % 1000000) // 1000000
+        - (epoch_us(started) - epoch_us(started) % 1000000) // 1000000 AS secs
+      FROM (SELECT user_id, episode_id, min(event_timestamp) AS started,
+              min(CASE WHEN event_type = 'complete' THEN event_timestamp END) AS completed
+            FROM distinct_events WHERE event_timestamp IS NOT NULL GROUP BY user_id, episode_id)
+      WHERE completed IS NOT NULL)
+GROUP BY episode_id
+""")
+
+RESUMED_LISTENING_SHARE_SQL = _q(f"""
+SELECT podcast_id, count(*) AS sessions, count_if(CAST(session_end AS DATE) > session_date) AS resumed_sessions,
+  {_r('100 * count_if(CAST(session_end AS DATE) > session_date)', 'count(*)', 2)} AS resumed_pct,
+  {_r('sum(CASE WHEN CAST(session_end AS DATE) > session_date THEN total_listen_duration ELSE 0 END)', '60', 2)}
+    AS resumed_listen_minutes
+FROM fact WHERE podcast_id IS NOT NULL GROUP BY podcast_id
+""")

@@ -258,6 +258,14 @@ def listen_through_rate_histogram(spark: SparkSession, source_dir: str) -> DataF
     return reports.listen_through_rate_histogram(model_for(spark, source_dir).fact)
 
 
+def episode_completion_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.episode_completion_latency(model_for(spark, source_dir).distinct_events)
+
+
+def resumed_listening_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.resumed_listening_share(model_for(spark, source_dir).fact)
+
+
 # --- Profiles and audits -----------------------------------------------------------------------
 
 

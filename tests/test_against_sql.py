@@ -69,6 +69,8 @@ CASES = {
     "stream_event_counts_per_window": (jobs.stream_event_counts_per_window, sql.STREAM_EVENT_COUNTS_PER_WINDOW_SQL),
     "stream_quality_counts": (jobs.stream_quality_counts, sql.STREAM_QUALITY_COUNTS_SQL),
     "stream_future_event_alerts": (jobs.stream_future_event_alerts, sql.FUTURE_EVENTS_SQL),
+    "episode_completion_latency": (jobs.episode_completion_latency, sql.EPISODE_COMPLETION_LATENCY_SQL),
+    "resumed_listening_share": (jobs.resumed_listening_share, sql.RESUMED_LISTENING_SHARE_SQL),
 }
 
 
