@@ -547,3 +547,99 @@ SELECT podcast_id, count(*) AS sessions, count_if(CAST(session_end AS DATE) > se
     AS resumed_listen_minutes
 FROM fact WHERE podcast_id IS NOT NULL GROUP BY podcast_id
 """)
+
+
+def _check_sql(relation: str, table: str, check: str) -> str:
+    kind, _, col = check.partition(":")
+    if kind == "not_null":
+        n = f"(SELECT count_if({col} IS NULL) FROM {table})"
+    elif kind == "unique":
+        n = f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))"
+    elif kind == "accepted_values":
+        n = f"(SELECT count(DISTINCT {col}) FROM {table} WHERE {col} NOT IN ('play', 'pause', 'seek', 'complete'))"
+    elif kind in ("positive", "positive_or_null"):
+        n = f"(SELECT count_if({col} <= 0) FROM {table})"
+    elif kind == "non_negative":
+        n = f"(SELECT count_if({col} < 0) FROM {table})"
+    elif kind == "at_most_50":
+        n = f"(SELECT count_if({col} > 50) FROM {table})"
+    elif kind == "no_future_events":
+        n = f"(SELECT count_if(event_timestamp > TIMESTAMP '2024-05-02 00:00:00') FROM {table})"
+    else:
+        parent = "dim_users" if col == "user_id" else "dim_episodes"
+        n = (f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN "
+             f"(SELECT {col} FROM {parent} WHERE {col} IS NOT NULL))")
+    if check == "non_negative:listen_through_rate":
+        status = "CASE WHEN failures >= 100 THEN 'warn' ELSE 'pass' END"
+    else:
+        status = "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END"
+    return (f"SELECT relation, check_name, failures, {status} AS status FROM "
+            f"(SELECT '{relation}' AS relation, '{check}' AS check_name, CAST({n} AS BIGINT) AS failures)")
+
+
+_STAGING_CHECKS = [
+    ("stg_events", "stg_events", c) for c in (
+        "not_null:user_id", "not_null:episode_id", "not_null:event_timestamp", "not_null:event_type",
+        "accepted_values:event_type", "positive_or_null:duration_seconds", "no_future_events")
+] + [("stg_users", "stg_users", c) for c in ("not_null:user_id", "not_null:country", "unique:user_id")] + [
+    ("stg_episodes", "stg_episodes", c) for c in (
+        "not_null:episode_id", "not_null:duration_seconds", "unique:episode_id", "positive:duration_seconds")
+]
+_INTERMEDIATE_CHECKS = [
+    ("int_events_enriched", "int_events_enriched", c) for c in (
+        "not_null:user_id", "not_null:episode_id", "not_null:event_type", "not_null:event_timestamp",
+        "not_null:episode_total_duration", "accepted_values:event_type", "positive:episode_total_duration")
+] + [
+    ("int_session_metrics", "int_session_metrics", c) for c in (
+        "not_null:user_id", "not_null:episode_id", "not_null:session_start", "not_null:session_end",
+        "not_null:session_duration_seconds", "not_null:total_listen_duration", "not_null:session_date",
+        "non_negative:session_duration_seconds", "non_negative:total_listen_duration")
+]
+_MART_CHECKS = [("dim_users", "dim_users", c) for c in ("not_null:user_id", "not_null:country", "unique:user_id")] + [
+    ("dim_episodes", "dim_episodes", c) for c in (
+        "not_null:episode_id", "not_null:duration_seconds", "unique:episode_id", "positive:duration_seconds")
+] + [
+    ("fact_listening_sessions", "fact", c) for c in (
+        "not_null:session_key", "not_null:user_id", "not_null:episode_id", "unique:session_key",
+        "non_negative:listen_through_rate", "relationship:user_id", "relationship:episode_id",
+        "at_most_50:listen_through_rate")
+]
+
+CHECK_STAGING_QUALITY_SQL = _q(" UNION ALL ".join(_check_sql(*c) for c in _STAGING_CHECKS))
+CHECK_INTERMEDIATE_QUALITY_SQL = _q(" UNION ALL ".join(_check_sql(*c) for c in _INTERMEDIATE_CHECKS))
+CHECK_MART_QUALITY_SQL = _q(" UNION ALL ".join(_check_sql(*c) for c in _MART_CHECKS))
+RUN_QUALITY_CHECKS_SQL = _q(
+    " UNION ALL ".join(_check_sql(*c) for c in _STAGING_CHECKS + _INTERMEDIATE_CHECKS + _MART_CHECKS)
+)
+
+DUPLICATE_KEY_REPORT_SQL = _q("""
+SELECT 'stg_users' AS relation, 'user_id' AS key_column, user_id AS key_value, count(*) AS occurrences,
+  count(DISTINCT (user_id, signup_date, country)) AS distinct_rows
+FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'stg_episodes', 'episode_id', episode_id, count(*),
+  count(DISTINCT (episode_id, podcast_id, title, release_date_str, duration_seconds))
+FROM stg_episodes WHERE episode_id IS NOT NULL GROUP BY episode_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'fact_listening_sessions', 'session_key', session_key, count(*), count(DISTINCT f)
+FROM fact f WHERE session_key IS NOT NULL GROUP BY session_key HAVING count(*) >= 2
+""")
+
+INGEST_RAW_EVENTS_SQL = "SELECT event_type, user_id, episode_id, \"timestamp\", duration FROM event_logs"
+
+QUARANTINE_INVALID_EVENTS_SQL = """
+SELECT event_type, user_id, episode_id, "timestamp", duration,
+  CASE WHEN user_id IS NULL OR user_id = '' THEN 'missing_user'
+    WHEN episode_id IS NULL OR episode_id = '' THEN 'missing_episode'
+    WHEN event_type IS NULL OR event_type NOT IN ('play', 'pause', 'seek', 'complete') THEN 'bad_event_type'
+    WHEN "timestamp" IS NULL OR "timestamp" = '' OR "timestamp" = 'malformed-date' THEN 'missing_timestamp'
+  END AS reason
+FROM event_logs WHERE reason IS NOT NULL
+"""
+
+BUILD_MARTS_SQL = _q("""
+SELECT 'dim_users' AS relation, count(*) AS row_count FROM dim_users
+UNION ALL SELECT 'dim_episodes', count(*) FROM dim_episodes
+UNION ALL SELECT 'fact_listening_sessions', count(*) FROM fact
+UNION ALL SELECT 'mart_daily_user_activity', count(*) FROM daily
+""")

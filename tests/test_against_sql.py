@@ -71,6 +71,14 @@ CASES = {
     "stream_future_event_alerts": (jobs.stream_future_event_alerts, sql.FUTURE_EVENTS_SQL),
     "episode_completion_latency": (jobs.episode_completion_latency, sql.EPISODE_COMPLETION_LATENCY_SQL),
     "resumed_listening_share": (jobs.resumed_listening_share, sql.RESUMED_LISTENING_SHARE_SQL),
+    "check_staging_quality": (jobs.check_staging_quality, sql.CHECK_STAGING_QUALITY_SQL),
+    "check_intermediate_quality": (jobs.check_intermediate_quality, sql.CHECK_INTERMEDIATE_QUALITY_SQL),
+    "check_mart_quality": (jobs.check_mart_quality, sql.CHECK_MART_QUALITY_SQL),
+    "run_quality_checks": (jobs.run_quality_checks, sql.RUN_QUALITY_CHECKS_SQL),
+    "duplicate_key_report": (jobs.duplicate_key_report, sql.DUPLICATE_KEY_REPORT_SQL),
+    "ingest_raw_events": (jobs.ingest_raw_events, sql.INGEST_RAW_EVENTS_SQL),
+    "quarantine_invalid_events": (jobs.quarantine_invalid_events, sql.QUARANTINE_INVALID_EVENTS_SQL),
+    "build_marts": (jobs.build_marts, sql.BUILD_MARTS_SQL),
 }
 
 
