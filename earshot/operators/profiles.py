@@ -201,16 +201,18 @@ def listen_time_reconciliation(
     listened = F.when(
         F.col("event_type").isin("play", "complete"), F.coalesce(F.col("event_duration"), F.lit(0))
     ).otherwise(0)
-    parts = [
-        events_enriched.agg(F.sum(listened.cast("long")).alias("events_listen_seconds")),
-        lifetime.agg(F.sum("total_listen_duration").alias("lifetime_listen_seconds")),
-        daily_sessions.agg(F.sum("total_listen_duration").alias("daily_listen_seconds")),
-        daily_mart.agg(F.sum("total_daily_listen_duration").alias("mart_listen_seconds")),
+    totals = [
+        ("events_listen_seconds", events_enriched.select(listened.cast("long").alias("v"))),
+        ("lifetime_listen_seconds", lifetime.select(F.col("total_listen_duration").alias("v"))),
+        ("daily_listen_seconds", daily_sessions.select(F.col("total_listen_duration").alias("v"))),
+        ("mart_listen_seconds", daily_mart.select(F.col("total_daily_listen_duration").alias("v"))),
     ]
-    # Four one-row aggregates side by side.
-    row = reduce(lambda a, b: a.crossJoin(b), parts)
-    cols = ["events_listen_seconds", "lifetime_listen_seconds", "daily_listen_seconds", "mart_listen_seconds"]
-    row = row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    # One aggregate over the four tagged inputs gives all totals in one row.
+    tagged = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("source"), "v") for name, df in totals])
+    cols = [name for name, _ in totals]
+    row = tagged.agg(
+        *[F.coalesce(F.sum(F.when(F.col("source") == c, F.col("v"))), F.lit(0)).cast("long").alias(c) for c in cols]
+    )
     return row.select(
         *cols,
         ((F.col(cols[0]) == F.col(cols[1])) & (F.col(cols[1]) == F.col(cols[2]))).alias("balanced"),
