@@ -48,7 +48,12 @@ def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> list[Column]:
 
 
 class BucketedTable:
-    """A stored table hash-partitioned by ``bucket_keys`` into ``buckets`` partitions."""
+    """A stored table hash-partitioned by ``bucket_keys`` into ``buckets`` partitions.
+
+    The bucket count is part of the stored layout: a table must be reopened with the count it
+    was created with. Choose it so one bucket is a sensible unit of rewrite (many buckets for
+    large tables; a refresh rewrites every bucket it touches).
+    """
 
     def __init__(self, store: TableStore, name: str, bucket_keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
         self.store = store
@@ -174,10 +179,15 @@ class IncrementalMarts:
             self.daily.create(daily_user_activity(self.fact.read(), self.dim_users))
 
     def apply(self, distinct_events: DataFrame, delivery: str, daily: bool = True) -> None:
-        """Merge a delivery's distinct events and refresh what they touch."""
+        """Merge a delivery's distinct events and refresh what they touch.
+
+        A daily mart that a failed first build never wrote is built in full from the fact.
+        """
         touched = self.events.merge(distinct_events, delivery)
         changed_days = refresh_sessions(self.events, self.fact, self.episodes, touched, delivery)
-        if daily:
+        if daily and not self.store.exists(self.daily.name):
+            self.daily.create(daily_user_activity(self.fact.read(), self.dim_users))
+        elif daily:
             refresh_daily_activity(self.daily, self.fact, self.dim_users, changed_days)
 
 

@@ -32,3 +32,17 @@ def test_applying_a_delivery_twice_changes_nothing(spark, sf0001):
 def test_merge_of_same_delivery_is_a_no_op(spark, sf0001):
     first = jobs.merge_event_deliveries(spark, sf0001)
     assert first.count() == jobs.model_for(spark, sf0001, events="both").distinct_events.count()
+
+
+def test_replay_of_a_first_build_that_stopped_early(spark, sf0001):
+    """The fact was written but the daily mart was not; replaying the same delivery completes it."""
+    from earshot.operators.sessions import session_fact, session_metrics
+
+    logs = jobs.model_for(spark, sf0001)
+    marts = IncrementalMarts(TableStore(spark, new_run_dir(spark, "test_partial")), logs.stg_episodes, logs.dim_users,
+                             buckets=8)
+    marts.events.create(logs.distinct_events, "first")
+    marts.fact.create(session_fact(session_metrics(logs.distinct_events, logs.stg_episodes)))
+    marts.apply(logs.distinct_events, "first")
+    assert _sorted(marts.fact.read()) == _sorted(logs.fact)
+    assert _sorted(marts.daily.read()) == _sorted(logs.daily_activity)
