@@ -71,10 +71,15 @@ def trim_edges(text: Column) -> Column:
     return F.trim(text, F.lit(EDGE_SPACE))
 
 
-def strict_date(text: Column, what: str) -> Column:
-    """yyyy-MM-dd text -> DATE; NULL or empty text -> NULL; any other text fails the job."""
+def strict_date(text: Column, what: str, strict: bool = True) -> Column:
+    """yyyy-MM-dd text -> DATE; NULL or empty text -> NULL; any other text fails the job.
+
+    With ``strict=False`` other text becomes NULL instead.
+    """
     parsed = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     present = text.isNotNull() & (text != "")
+    if not strict:
+        return F.when(present, parsed)
     return (
         F.when(~present, F.lit(None).cast("date"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"{what}: not a yyyy-MM-dd date: "), text)).cast("date"))
@@ -82,9 +87,11 @@ def strict_date(text: Column, what: str) -> Column:
     )
 
 
-def strict_int(text: Column, what: str) -> Column:
-    """Integer text -> INT; NULL stays NULL; any other text fails the job."""
+def strict_int(text: Column, what: str, strict: bool = True) -> Column:
+    """Integer text -> INT; NULL stays NULL; any other text fails the job (NULL when not strict)."""
     parsed = text.try_cast("int")
+    if not strict:
+        return parsed
     return (
         F.when(text.isNull(), F.lit(None).cast("int"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"{what}: not an integer: "), text)).cast("int"))

@@ -201,6 +201,45 @@ def mart_checks(dim_users: DataFrame, dim_episodes: DataFrame, fact: DataFrame)
     )
 
 
+# --- Violation rows of single checks ----------------------------------------------------------
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """One row per non-NULL value found on two or more rows, with its count."""
+    return (
+        df.filter(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n_records"))
+        .filter(F.col("n_records") > 1)
+    )
+
+
+def check_accepted_values(df: DataFrame, column: str, values: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """One row per non-NULL value outside ``values``, with its count."""
+    return (
+        df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    )
+
+
+def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where ``predicate`` is false (NULL passes)."""
+    return df.filter(~predicate)
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str | None = None) -> DataFrame:
+    """Child rows whose non-NULL ``column`` has no parent row with an equal ``key``."""
+    key = key or column
+    parents = parent.select(F.col(key).alias(column)).distinct()
+    return child.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised when a quality run has at least one failing check."""
 

@@ -27,15 +27,38 @@ def _asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def _with_episode(fact: DataFrame, dim_episodes: DataFrame, *dim_cols: str) -> DataFrame:
-    """Sessions of catalogued episodes, with the dimension's attributes (dimension wins)."""
+def sessions_with_episodes(fact: DataFrame, dim_episodes: DataFrame, *dim_cols: str) -> DataFrame:
+    """Sessions of catalogued episodes, with the dimension's attributes (dimension wins).
+
+    Inner join: sessions of unknown episodes drop out; a repeated catalogue row pairs twice.
+    """
+    dim_cols = dim_cols or tuple(c for c in dim_episodes.columns if c != "episode_id")
     fact_cols = [c for c in fact.columns if c not in dim_cols or c == "episode_id"]
     return fact.select(*fact_cols).join(dim_episodes.select("episode_id", *dim_cols), "episode_id", "inner")
 
 
-def _with_user(fact: DataFrame, dim_users: DataFrame, *dim_cols: str) -> DataFrame:
-    """Sessions of catalogued users, with the dimension's attributes."""
-    return fact.join(dim_users.select("user_id", *dim_cols), "user_id", "inner")
+def sessions_with_users(fact: DataFrame, dim_users: DataFrame, *dim_cols: str) -> DataFrame:
+    """Sessions of catalogued users, with the dimension's attributes (inner join)."""
+    dim_cols = dim_cols or tuple(c for c in dim_users.columns if c != "user_id")
+    fact_cols = [c for c in fact.columns if c not in dim_cols or c == "user_id"]
+    return fact.select(*fact_cols).join(dim_users.select("user_id", *dim_cols), "user_id", "inner")
+
+
+def attach_users(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Sessions with their user's country, signup date and cohort; unknown users keep NULLs."""
+    return fact.join(dim_users.select("user_id", "country", "signup_date", "user_cohort"), "user_id", "left")
+
+
+_with_episode = sessions_with_episodes
+_with_user = sessions_with_users
+
+
+def recent_completions(fact: DataFrame, analysis_date: dt.date, days: int = 7) -> DataFrame:
+    """Completed sessions dated from ``analysis_date - days`` to ``analysis_date``, both included."""
+    return fact.filter(
+        (F.col("completed_episode") == 1)
+        & F.col("session_date").between(F.date_sub(F.lit(analysis_date), days), F.lit(analysis_date))
+    )
 
 
 def _mean_rate() -> Column:
@@ -53,10 +76,7 @@ def episode_completions(
     fact: DataFrame, dim_episodes: DataFrame, analysis_date: dt.date, days: int = 7
 ) -> DataFrame:
     """Completed sessions dated in the ``days + 1`` dates ending on ``analysis_date``, per episode."""
-    recent = fact.filter(
-        (F.col("completed_episode") == 1)
-        & F.col("session_date").between(F.date_sub(F.lit(analysis_date), days), F.lit(analysis_date))
-    ).select("episode_id", "user_id", "listen_through_rate")
+    recent = recent_completions(fact, analysis_date, days).select("episode_id", "user_id", "listen_through_rate")
     joined = recent.join(
         dim_episodes.select("episode_id", F.col("title").alias("episode_title"), "podcast_id"), "episode_id"
     )

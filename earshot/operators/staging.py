@@ -83,19 +83,25 @@ def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_events(raw), rejected
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
-    """stg_users: ids present, signup text read strictly as a date, country unchanged."""
+def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """stg_users: ids present, signup text read strictly as a date, country unchanged.
+
+    ``strict=False`` turns an unreadable signup date into NULL instead of failing the job.
+    """
     return raw.filter(_present(raw["user_id"])).select(
         "user_id",
-        strict_date(F.col("signup_date"), "users.signup_date").alias("signup_date"),
+        strict_date(F.col("signup_date"), "users.signup_date", strict).alias("signup_date"),
         "country",
     )
 
 
-def clean_episodes(raw: DataFrame) -> DataFrame:
-    """stg_episodes: ids and podcast present, title trimmed, unusable release text and lengths NULL."""
+def clean_episodes(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """stg_episodes: ids and podcast present, title trimmed, unusable release text and lengths NULL.
+
+    ``strict=False`` turns a non-integer length into NULL instead of failing the job.
+    """
     release = trim_edges(F.col("release_date"))
-    length = strict_int(F.col("duration_seconds"), "episodes.duration_seconds")
+    length = strict_int(F.col("duration_seconds"), "episodes.duration_seconds", strict)
     return raw.filter(_present(raw["episode_id"]) & _present(raw["podcast_id"])).select(
         "episode_id",
         "podcast_id",

@@ -143,3 +143,8 @@ def test_age_category_boundaries(spark, days, cat):
                                           (1999, "Medium"), (2000, "High")])
 def test_engagement_level_boundaries(spark, units, level):
     assert _one(spark, metrics.engagement_level, units, "long") == level
+
+
+def test_lenient_casts_give_null(spark):
+    assert _one(spark, lambda c: parsing.strict_date(c, "signup", strict=False), "01/02/2024") is None
+    assert _one(spark, lambda c: parsing.strict_int(c, "length", strict=False), "12.5") is None
