@@ -28,3 +28,19 @@ def test_top_episodes_is_a_top_k(spark, sf0001):
     m = jobs.model_for(spark, sf0001)
     plan = _plan(reports.top_episodes(m.fact, m.dim_episodes, dt.date(2024, 5, 1)))
     assert "TakeOrderedAndProject" in plan
+
+
+def _exchange_children(plan: str, prefix: str) -> list[str]:
+    """The operator line right below each Exchange whose partitioning starts with ``prefix``."""
+    lines = plan.splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines) if f"Exchange hashpartitioning({prefix}" in line]
+
+
+def test_hot_keys_are_pre_aggregated_before_every_shuffle(spark, sf0001):
+    m = jobs.model_for(spark, sf0001)
+    fact_plan = _plan(m.fact)
+    session_shuffles = _exchange_children(fact_plan, "user_id#")
+    assert session_shuffles and all("HashAggregate" in c and "partial_" in c for c in session_shuffles)
+    daily_plan = _plan(m.daily_activity)
+    day_shuffles = _exchange_children(daily_plan, "user_id#")
+    assert day_shuffles and all("HashAggregate" in c for c in day_shuffles)
