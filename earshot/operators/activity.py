@@ -38,10 +38,17 @@ DAILY_COLUMNS = (
 
 
 def user_day_partials(fact: DataFrame) -> DataFrame:
+    """Per user and session date: distinct episodes, podcasts and sessions, and the sums.
+
+    A session key is a hash of (user, episode, session date), so within one user-day the
+    distinct keys are the distinct episode ids, plus one key for sessions without an episode id.
+    Counting it that way saves a third distinct aggregate (one fewer copy of every row in
+    Spark's distinct-aggregate expansion).
+    """
     return fact.groupBy("user_id", "session_date").agg(
         F.count_distinct("episode_id").alias("episodes_listened"),
         F.count_distinct("podcast_id").alias("podcasts_listened"),
-        F.count_distinct("session_key").alias("total_sessions"),
+        (F.count_distinct("episode_id") + F.max(F.col("episode_id").isNull().cast("long"))).alias("total_sessions"),
         F.sum("total_listen_duration").alias("listen"),
         F.sum("completed_episode").cast("long").alias("completed"),
         F.sum(to_units(F.col("engagement_score"), 2)).alias("score_units"),
