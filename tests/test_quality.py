@@ -48,3 +48,18 @@ def test_checks_on_empty_relations_pass(spark):
                                       "event_timestamp timestamp, duration_seconds int")
     res = quality.evaluate("stg_events", empty, quality.STG_EVENTS_CHECKS, dt.datetime(2024, 5, 2))
     assert {(r.failures, r.status) for r in res.collect()} == {(0, "pass")}
+
+
+def test_power_user_report_on_an_empty_mart_keeps_its_summary_rows(spark):
+    from earshot.operators import reports
+
+    empty = spark.createDataFrame([], "user_id string, session_date date, is_power_user_day int")
+    rows = [tuple(r) for r in reports.power_users_analysis(empty).collect()]
+    assert rows == [("Power User Days", None, 0, None), ("Summary Statistics", None, 0, None)]
+
+
+def test_length_profile_of_an_empty_catalogue(spark):
+    from earshot.operators import profiles
+
+    empty = spark.createDataFrame([], "duration_seconds int")
+    assert tuple(profiles.episode_length_profile(empty).first()) == (0, None, None, None, None, None)
