@@ -62,23 +62,27 @@ def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stg_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid playback events with typed time and duration, published as `stg_events`."""
     model = model_for(spark, source_dir)
     publish_views({"stg_events": model.stg_events})
     return model.stg_events
 
 
 def clean_events_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged events without the rows whose time text could not be read."""
     use_utc(spark)
     return staging.clean_events_parsed(RawSources(spark, source_dir).event_logs())
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed user catalogue rows (strict signup dates), published as `stg_users`."""
     model = model_for(spark, source_dir)
     publish_views({"stg_users": model.stg_users})
     return model.stg_users
 
 
 def stg_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed episode catalogue rows (trimmed titles, strict lengths), published as `stg_episodes`."""
     model = model_for(spark, source_dir)
     publish_views({"stg_episodes": model.stg_episodes})
     return model.stg_episodes
@@ -101,18 +105,22 @@ def publish_relations_by_name(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def events_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events paired with every catalogue row of their episode (unknown episodes kept)."""
     return model_for(spark, source_dir).events_enriched
 
 
 def dedupe_events_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged events deduplicated on user, episode, time and type, keeping the largest duration."""
     return sessions.dedupe_events_by_key(model_for(spark, source_dir).stg_events)
 
 
 def session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime sessions: one per user and episode (and catalogue version) over all time."""
     return model_for(spark, source_dir).session_metrics
 
 
 def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sessions: one per user, episode and UTC event date."""
     return model_for(spark, source_dir).daily_session_metrics
 
 
@@ -120,18 +128,22 @@ def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the user dimension (days since signup, lifecycle cohort)."""
     return marts.store_dim_users(model_for(spark, source_dir), _store(spark, "build_dim_users"))
 
 
 def build_dim_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the episode dimension (minutes, length category)."""
     return marts.store_dim_episodes(model_for(spark, source_dir), _store(spark, "build_dim_episodes"))
 
 
 def build_fact_listening_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the lifetime session fact."""
     return marts.store_fact(model_for(spark, source_dir), _store(spark, "build_fact_listening_sessions"))
 
 
 def build_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact and user dimension, then build the daily mart from the stored tables."""
     model = model_for(spark, source_dir)
     store = _store(spark, "build_daily_user_activity")
     marts.store_dim_users(model, store)
@@ -140,16 +152,19 @@ def build_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all four marts and publish the intermediate relations; returns row counts."""
     return marts.build_marts(model_for(spark, source_dir), _store(spark, "build_marts"))
 
 
 def fact_listening_sessions_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the session fact at daily grain."""
     store = _store(spark, "fact_listening_sessions_daily")
     store.write("fact_listening_sessions_daily", model_for(spark, source_dir).fact_daily)
     return store.read("fact_listening_sessions_daily")
 
 
 def daily_user_activity_daily_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart built from daily-grain sessions (listening credited to its own day)."""
     return model_for(spark, source_dir).daily_activity_daily_grain
 
 
@@ -157,112 +172,137 @@ def daily_user_activity_daily_grain(spark: SparkSession, source_dir: str) -> Dat
 
 
 def top_episodes_past_7_days(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The ten episodes with most completed sessions dated in the eight days ending on the analysis date."""
     m = model_for(spark, source_dir, clock)
     return reports.top_episodes(m.fact, m.dim_episodes, clock.analysis_date, days=7, k=10)
 
 
 def listen_through_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, users, episodes, minutes and listen-through rates per country, best first."""
     m = model_for(spark, source_dir)
     return reports.listen_through_rate_by_country(m.fact, m.dim_users)
 
 
 def power_users_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct power users per day plus two summary rows (shares of users and user-days)."""
     return reports.power_users_analysis(model_for(spark, source_dir).daily_activity)
 
 
 def additional_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Podcast performance, cohort activity and engagement by length as labelled sections."""
     m = model_for(spark, source_dir)
     return reports.additional_insights(m.fact, m.dim_episodes, m.daily_activity)
 
 
 def country_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users and mean session engagement per country, most engaged first."""
     m = model_for(spark, source_dir)
     return reports.country_engagement(m.fact, m.dim_users)
 
 
 def episode_performance_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners, mean listen-through rate and completions per episode title."""
     m = model_for(spark, source_dir)
     return reports.episode_performance_dashboard(m.fact, m.dim_episodes)
 
 
 def podcast_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reach, completions, mean rate and listening of podcasts with at least ten sessions."""
     m = model_for(spark, source_dir)
     return reports.podcast_performance(m.fact, m.dim_episodes, min_sessions=10)
 
 
 def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users, mean daily episodes and minutes, power-user days and user-days per cohort."""
     return reports.cohort_activity(model_for(spark, source_dir).daily_activity)
 
 
 def engagement_by_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, mean rate, completions and completion percentage per length category."""
     m = model_for(spark, source_dir)
     return reports.engagement_by_length(m.fact, m.dim_episodes)
 
 
 def daily_listening_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active listeners, sessions, completions, minutes and power users per session date."""
     return reports.daily_listening_summary(model_for(spark, source_dir).fact)
 
 
 def episode_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since release and content lifecycle stage of each catalogue episode."""
     return model_for(spark, source_dir).episode_age
 
 
 def episode_age_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, listeners, completions and mean rate per episode age category."""
     m = model_for(spark, source_dir)
     return reports.episode_age_engagement(m.fact, m.episode_age)
 
 
 def country_cohort_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users, user-days, power-user days, mean daily score and minutes per country and cohort."""
     return reports.country_cohort_engagement(model_for(spark, source_dir).daily_activity)
 
 
 def user_listening_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime profile of each listener."""
     m = model_for(spark, source_dir)
     return reports.user_listening_summary(m.fact, m.daily_activity)
 
 
 def podcast_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners, sessions, completions and minutes per podcast and session date."""
     return reports.podcast_daily_listeners(model_for(spark, source_dir).fact)
 
 
 def completion_funnel_by_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who reached, played and completed each episode."""
     return reports.completion_funnel_by_episode(model_for(spark, source_dir).fact)
 
 
 def engagement_level_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User-days per engagement level and date, with each level's share."""
     return reports.engagement_level_distribution(model_for(spark, source_dir).daily_activity)
 
 
 def weekly_active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners, sessions, completions and minutes per week starting Monday."""
     return reports.weekly_active_listeners(model_for(spark, source_dir).fact)
 
 
 def signup_cohort_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active listeners and user-days per signup month and activity month."""
     return reports.signup_cohort_monthly_activity(model_for(spark, source_dir).daily_activity)
 
 
 def top_podcasts_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three podcasts with most distinct listeners in each country."""
     m = model_for(spark, source_dir)
     return reports.top_podcasts_by_country(m.fact, m.dim_users, k=3)
 
 
 def power_user_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest run of consecutive power-user days per user."""
     return reports.power_user_streaks(model_for(spark, source_dir).daily_activity)
 
 
 def listening_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events, listeners and listened seconds by UTC hour and event type."""
     return reports.listening_hour_profile(model_for(spark, source_dir).distinct_events)
 
 
 def listen_through_rate_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per listen-through-rate tenth, over-listening and unknown lengths apart."""
     return reports.listen_through_rate_histogram(model_for(spark, source_dir).fact)
 
 
 def episode_completion_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time from a session's first event to its first completion, per episode."""
     return reports.episode_completion_latency(model_for(spark, source_dir).distinct_events)
 
 
 def resumed_listening_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per podcast, lifetime sessions resumed on a later day and their share."""
     return reports.resumed_listening_share(model_for(spark, source_dir).fact)
 
 
@@ -270,46 +310,56 @@ def resumed_listening_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def event_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and share of each event type among staged events."""
     return profiles.event_type_mix(model_for(spark, source_dir).stg_events)
 
 
 def episode_length_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact count, minimum, quartiles and maximum of episode length in minutes."""
     return profiles.episode_length_profile(model_for(spark, source_dir).dim_episodes)
 
 
 def raw_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, empty, padded and distinct texts of each raw event column."""
     use_utc(spark)
     return profiles.raw_event_profile(RawSources(spark, source_dir).event_logs())
 
 
 def unknown_ids_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event user and episode ids missing from the catalogues, with their events."""
     m = model_for(spark, source_dir)
     return profiles.unknown_ids_report(m.stg_events, m.stg_users, m.stg_episodes)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys of the catalogues and the fact, with occurrences and row versions."""
     m = model_for(spark, source_dir)
     return profiles.duplicate_key_report(m.stg_users, m.stg_episodes, m.fact)
 
 
 def orphan_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions whose user or episode is missing from its dimension."""
     m = model_for(spark, source_dir)
     return profiles.orphan_sessions(m.fact, m.dim_users, m.dim_episodes)
 
 
 def future_events(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Staged events stamped after the run clock."""
     return profiles.future_events(model_for(spark, source_dir, clock).stg_events, clock.now)
 
 
 def implausible_listen_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions with a listen-through rate above 50."""
     return profiles.implausible_listen_rates(model_for(spark, source_dir).fact, limit=50.0)
 
 
 def source_freshness(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Latest plausible event time, its age at the run clock and a stale flag."""
     return profiles.source_freshness(model_for(spark, source_dir, clock).stg_events, clock.now)
 
 
 def listen_time_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total listening seconds through enrichment, both session grains and the daily mart."""
     m = model_for(spark, source_dir)
     return profiles.listen_time_reconciliation(
         m.events_enriched, m.session_metrics, m.daily_session_metrics, m.daily_activity
@@ -317,6 +367,7 @@ def listen_time_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A new delivery sized by event date: rows, re-sent rows, new rows, touched sessions."""
     logs = model_for(spark, source_dir)
     updates = model_for(spark, source_dir, events="event_updates")
     return profiles.late_event_report(logs.stg_events, updates.stg_events)
@@ -326,18 +377,22 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_listeners_per_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct listeners per episode (HyperLogLog)."""
     return approx.approx_unique_listeners_per_episode(model_for(spark, source_dir).stg_events)
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active listeners per event date (HyperLogLog)."""
     return approx.approx_daily_active_users(model_for(spark, source_dir).stg_events)
 
 
 def approx_episode_length_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate length quartiles with exact count, minimum and maximum."""
     return approx.approx_episode_length_quartiles(model_for(spark, source_dir).dim_episodes)
 
 
 def approx_listen_rate_quantiles_by_podcast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate listen-through-rate quartiles per podcast."""
     return approx.approx_listen_rate_quantiles_by_podcast(model_for(spark, source_dir).fact)
 
 
@@ -345,16 +400,19 @@ def approx_listen_rate_quantiles_by_podcast(spark: SparkSession, source_dir: str
 
 
 def check_staging_quality(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The declared checks on the three staging relations, graded pass or fail."""
     m = model_for(spark, source_dir, clock)
     return quality.staging_checks(m.stg_events, m.stg_users, m.stg_episodes, clock.now)
 
 
 def check_intermediate_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared checks on enriched events and session metrics, graded pass or fail."""
     m = model_for(spark, source_dir)
     return quality.intermediate_checks(m.events_enriched, m.session_metrics)
 
 
 def check_mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared checks on the dimensions and the fact, including relationships."""
     m = model_for(spark, source_dir)
     return quality.mart_checks(m.dim_users, m.dim_episodes, m.fact)
 
