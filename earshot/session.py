@@ -29,11 +29,12 @@ def warehouse_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, set inside the warehouse when the session has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not current:
-        current = f"{warehouse_dir(spark)}/_checkpoints"
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        # The session's setting when there is one, else a folder inside the warehouse.
+        wanted = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
+        sc.setCheckpointDir(wanted)
+        current = sc.getCheckpointDir() or wanted
     return current.rstrip("/")
 
 
