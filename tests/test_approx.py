@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from earshot.plans import jobs
@@ -53,3 +56,17 @@ def test_rate_quartiles_are_actual_rates(spark, sf0001):
         tol = max(1, 0.01 * n)
         for p, got in ((0.25, row.q1_rate), (0.5, row.median_rate), (0.75, row.q3_rate)):
             assert got in [values[r - 1] for r in range(1, n + 1) if abs(r - p * n) <= tol]
+
+
+def test_unique_listeners_estimate_on_dirty_copy(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    if not os.path.exists(f"{odd}/event_logs.parquet"):
+        pytest.skip("no dirty copy of the tables")
+    est = jobs.approx_unique_listeners_per_episode(spark, odd)
+    exact = jobs.stg_events(spark, odd).groupBy("episode_id").agg(F.count_distinct("user_id").alias("target"))
+    rows = est.join(exact, "episode_id").collect()
+    assert len(rows) == est.count()
+    small = [r for r in rows if r.target <= 100]
+    assert all(abs(r.unique_listeners_estimate - r.target) <= 2 for r in small)
+    big = sorted(abs(r.unique_listeners_estimate - r.target) / r.target for r in rows if r.target > 100)
+    assert not big or (big[-1] <= 0.15 and big[int(0.95 * (len(big) - 1))] <= 0.05)
