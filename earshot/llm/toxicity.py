@@ -158,17 +158,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum((F.col("toxic") > 0).cast("int")).alias("befores"))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on texts labelled 1 (toxic) or 0; other labels and null texts are left out.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``labels`` marks 1 (toxic) or 0; other labels and null texts are left out.
 
-    At most ``MAX_TEXTS`` texts of each class are used, chosen by a hash of the text, and copies
-    count once. Without any toxic word to learn from, every text gets the share of toxic texts.
+    At most ``MAX_TEXTS`` texts of each class are used, chosen by a hash of the id, and copies count
+    once. Without any toxic word to learn from, every text gets the share of toxic texts.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    keys = rows.select(F.xxhash64("text").alias("key"), "toxic").groupBy("key").agg(F.max("toxic").alias("toxic"))
-    some = [keys.where(F.col("toxic") == c).orderBy("key").limit(MAX_TEXTS) for c in (0, 1)]
-    chosen = F.broadcast(some[0].union(some[1]))  # twice MAX_TEXTS numbers
-    sample = stored(rows.drop("toxic").withColumn("key", F.xxhash64("text")).join(chosen, "key").dropDuplicates(["key"])
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    marks = marks.join(docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    some = [marks.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(MAX_TEXTS) for c in (0, 1)]
+    chosen = F.broadcast(some[0].union(some[1]))  # twice MAX_TEXTS ids
+    sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").dropDuplicates(["text"])
                     .select("toxic", "text", F.filter(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]+", "")), lambda w: w != "").alias("words")))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -223,5 +223,5 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(docs, labels)
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
