@@ -23,7 +23,7 @@ from earshot.session import checkpoint_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on all labelled ones, does not reject."""
     labels = read(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return docs.where(toxicity.toxicity(model, F.col("text")) < 0.7)
 
 
