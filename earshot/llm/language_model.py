@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import words
-from earshot.llm.tables import read, stored
+from earshot.llm.tables import read
 
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
@@ -35,6 +35,8 @@ CONTEXT_BITS = 20
 BURN_IN, SAMPLES = 2, 3
 #: Concentration of a context's restaurant and of the shared one.
 STRENGTH, TOP_STRENGTH = 1.0, 10.0
+#: Discount of the shared restaurant, where each word sits at one table.
+TOP_DISCOUNT = 0.5
 _WORD_BITS = np.uint64(64 - CONTEXT_BITS)
 _END, _START = np.uint64(0xE4D0FE4D0FE4D0F5), np.uint64(0x57A2757A2757A275)
 
@@ -77,18 +79,16 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 _ASK = "chunk long, kind int, range int, keys binary, counts binary"
 
 
-def _ask(ranges: int) -> Callable[[pa.Table], pa.Table]:
-    """A chunk's distinct pairs (kind 0) and words (kind 1) by range, with their number in training texts."""
+def _ask(kind: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """A chunk's distinct pairs (kind 0) or words (kind 1) by range, with their number in training texts."""
     limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(chunk: pa.Table) -> pa.Table:
         tokens, learn = _tokens(_column(chunk, "text")), np.asarray(_column(chunk, "learn"))
-        rows = []
-        for kind, keys in enumerate((tokens.pair, tokens.word)):
-            distinct, at = np.unique(keys, return_inverse=True)
-            counts = np.bincount(at, learn[tokens.text], len(distinct)).astype(np.uint32)
-            cuts = np.searchsorted(distinct, limits)
-            rows += [(chunk["chunk"][0].as_py(), kind, i, _packed(k), _packed(c)) for i, (k, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(k)]
+        distinct, at = np.unique((tokens.pair, tokens.word)[kind], return_inverse=True)
+        counts = np.bincount(at, learn[tokens.text], len(distinct)).astype(np.uint32)
+        cuts = np.searchsorted(distinct, limits)
+        rows = [(chunk["chunk"][0].as_py(), kind, i, _packed(k), _packed(c)) for i, (k, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(k)]
         return pa.table(dict(zip(("chunk", "kind", "range", "keys", "counts"), map(list, zip(*rows)))),
                         pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
@@ -150,12 +150,17 @@ def restaurants(pairs: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, n
     return own, np.repeat(up, length), mean
 
 
-_ANSWER = "chunk long, kind int, range int, keys binary, counts binary, tables binary"
+_ANSWER = "chunk long, kind int, range int, keys binary, counts binary, tables binary, sums array<double>"
 
 
 def _answers(rows: list[tuple]) -> pa.Table:
-    names = ("chunk", "kind", "range", "keys", "counts", "tables")
-    return pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(zip(names, (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())))})
+    kinds = {"chunk": pa.int64(), "kind": pa.int32(), "range": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "tables": pa.binary(), "sums": pa.list_(pa.float64())}
+    return pa.table({name: pa.array([r[i] if i < len(r) else None for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def _short(x: np.ndarray) -> bytes:
+    """Packed numbers with four significant digits."""
+    return _packed((x.astype(np.float32).view(np.uint32) + np.uint32(1 << 9) & np.uint32(0xFFFFFC00)).view(np.float32))
 
 
 def _serve(ranges: int) -> Callable[[pa.Table], pa.Table]:
@@ -168,7 +173,7 @@ def _serve(ranges: int) -> Callable[[pa.Table], pa.Table]:
         own, up, tables = restaurants(pairs, customers)
         places = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
         place = asked["range"][0].as_py()
-        rows = [(c.as_py(), 0, place, None, _packed(own[p].astype(np.float32)), _packed(up[p].astype(np.float32))) for c, p in zip(asked["chunk"], places)]
+        rows = [(c.as_py(), 0, place, None, _short(own[p]), _short(up[p])) for c, p in zip(asked["chunk"], places)]
         word, of = np.unique(pairs << np.uint64(CONTEXT_BITS), return_inverse=True)
         sums = np.bincount(of, tables).astype(np.float32)
         cuts = np.searchsorted(word, limits)
@@ -195,30 +200,36 @@ def _count(asked: pa.Table) -> pa.Table:
     place = asked["range"][0].as_py()
     parts = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
     rows = [(c.as_py(), 1, place, None, _packed(counts[p].astype(np.uint32)), _packed(tables[p].astype(np.float32))) for c, p in zip(asks["chunk"], parts)]
-    return _answers([*rows, (None, 3, place, None, np.array([counts.sum(), (counts > 0).sum(), tables.sum()]).tobytes(), None)])
+    return _answers([*rows, (None, 3, place, None, None, None, [counts.sum(), (counts > 0).sum(), tables.sum()])])
+
+
+def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of a chunk's texts from the answers on its pairs and words, which come in order of range."""
+    if not len(chunk):
+        return pa.table({n: pa.array([], t) for n, t in zip(_SCORES, (chunk.schema.field("id").type, pa.bool_(), *(pa.int64(),) * 3, *(pa.float64(),) * 2))})
+    tokens, answers = _tokens(_column(chunk, "text")), answers.sort_by("range")
+    kinds = np.asarray(answers["kind"])
+    n, distinct, tables = answers["sums"][0].as_py()
+
+    def of(kind: int, name: str, number: type, keys: np.ndarray) -> np.ndarray:
+        some = answers.filter(pa.array(kinds == kind))[name]
+        return np.concatenate([_unpacked(x.as_py(), number) for x in some])[keys].astype(float)
 
+    pair, word = (np.unique(k, return_inverse=True)[1] for k in (tokens.pair, tokens.word))
+    own, up = of(0, "counts", np.float32, pair), of(0, "tables", np.float32, pair)
+    seen, shared = of(1, "counts", np.uint32, word), of(1, "tables", np.float32, word)
+    top = (np.maximum(shared - TOP_DISCOUNT, 0) + (TOP_STRENGTH + TOP_DISCOUNT * distinct) / (distinct + 1)) / (TOP_STRENGTH + tables)
 
-def _score(n: int, distinct: int, tables: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, size = _tokens(_column(chunk, "text")), len(chunk)
-        answers, kinds = answers.sort_by("range"), None
-        kinds = np.asarray(answers["kind"])
+    def by_text(x: np.ndarray) -> np.ndarray:
+        return np.bincount(tokens.text, x, len(chunk))
 
-        def of(kind: int, name: str, number: type, keys: np.ndarray) -> np.ndarray:
-            some = answers.filter(pa.array(kinds == kind))[name]
-            return np.concatenate([_unpacked(x.as_py(), number) for x in some])[keys]
+    count = by_text(np.ones(len(tokens.text)))
+    values = (_column(chunk, "id"), _column(chunk, "learn"), count.astype(np.int64), by_text(seen > 0).astype(np.int64), np.full(len(chunk), n, np.int64),
+              by_text(np.log10(seen + 1)) - count * np.log10(n + distinct + 1), by_text(np.log10(own + up * top)))
+    return pa.table(dict(zip(_SCORES, values)))
 
-        pair, word = (np.unique(k, return_inverse=True)[1] for k in (tokens.pair, tokens.word))
-        own, up = of(0, "counts", np.float32, pair).astype(float), of(0, "tables", np.float32, pair).astype(float)
-        seen, shared = of(1, "counts", np.uint32, word).astype(float), of(1, "tables", np.float32, word).astype(float)
-        discount = 0.5 if distinct else 0.0
-        top = (np.maximum(shared - discount, 0) + (TOP_STRENGTH + discount * distinct) / (distinct + 1)) / (TOP_STRENGTH + tables)
-        sums = lambda x: np.bincount(tokens.text, x, size)
-        count = sums(np.ones(len(tokens.text)))
-        return pa.table({"id": _column(chunk, "id"), "learn": _column(chunk, "learn"), "n_tokens": count.astype(np.int64), "n_known": sums(seen > 0).astype(np.int64),
-                         "base_score": sums(np.log10(seen + 1)) - count * np.log10(n + distinct + 1), "score": sums(np.log10(own + up * top))})
 
-    return score
+_SCORES = ("id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,15 +245,15 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, ranges = size // CHUNK_BYTES + 1, min(MAX_RANGES, size // RANGE_BYTES + 4)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
-    asked = dealt.groupBy("chunk").applyInArrow(_ask(ranges), _ASK)
-    served = stored(asked.where("kind = 0").groupBy("range").applyInArrow(_serve(ranges), _ANSWER))
-    words_asked = asked.where("kind = 1").withColumn("tables", F.lit(None).cast("binary"))
-    counted = stored(words_asked.unionByName(served.where("kind = 2")).groupBy("range").applyInArrow(_count, _ANSWER))
-    sums = np.sum([np.frombuffer(r.counts) for r in counted.where("kind = 3").select("counts").collect()] or [np.zeros(3)], axis=0)  # one row per range
-    answers = served.where("kind = 0").union(counted.where("kind = 1"))
-    shape = f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, base_score double, score double"
-    found = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_score(int(sums[0]), int(sums[1]), float(sums[2])), shape)
-    return found.select(F.col("id").alias(id_col), "learn", "n_tokens", "n_known", F.lit(int(sums[0])).cast("long").alias("train_tokens"), "base_score", "score")
+    # One plan, so that the texts, the asked pairs and the tables are shuffled once and read again.
+    texts = dealt.groupBy("chunk")
+    served = texts.applyInArrow(_ask(0, ranges), _ASK).groupBy("range").applyInArrow(_serve(ranges), _ANSWER)
+    words_asked = texts.applyInArrow(_ask(1, ranges), _ASK).selectExpr("*", "cast(null as binary) tables", "cast(null as array<double>) sums")
+    counted = words_asked.union(served.where("kind = 2")).groupBy("range").applyInArrow(_count, _ANSWER)
+    sums = counted.where("kind = 3").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(3))).alias("sums"))
+    answers = served.where("kind = 0").union(counted.where("kind = 1")).withColumn("sums", sums.scalar())
+    shape = f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts.cogroup(answers.groupBy("chunk")).applyInArrow(_score, shape).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

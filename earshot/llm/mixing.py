@@ -54,14 +54,14 @@ def targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> Data
             .select("source", "source_no", "source_size", "target", "epochs", F.greatest(F.col("target") - F.col("epochs") * F.col("source_size"), F.lit(0.0)).alias("rest")))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
-    """How often the mix takes each row: ``row`` (its columns), ``size, source_size, target, copies``.
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7, keep: Sequence[str] | None = None) -> DataFrame:
+    """How often the mix takes each row: ``row`` (its columns, or those to ``keep``), ``size, source_size, target, copies``.
 
     Sources take the weights in turn, in code point order, a null source last. The size is the number
     of words; null and empty texts have none and are taken once for every epoch of their source.
     Repeated rows queue separately. An empty table gives an empty result.
     """
-    sized = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    sized = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or docs.columns)).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(seed), id_col, text_col).alias("place"))
     sources = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs))
     budget = sources.agg(F.sum("source_size") - F.sum(F.col("epochs") * F.col("source_size"))).first()[0] or 0
@@ -86,5 +86,4 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all documents takes from each, with sources weighing 5, 2 and 1 in turn."""
-    docs = read(spark, source_dir, "documents").select("doc_id", "text", "source")
-    return mix(docs).select("row.doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * F.col("copies")).alias("taken"))
+    return mix(read(spark, source_dir, "documents"), keep=["doc_id"]).select("row.doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * F.col("copies")).alias("taken"))
