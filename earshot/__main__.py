@@ -1,20 +1,22 @@
 """Command line: run one job on a delivery folder.
 
     python -m earshot JOB SOURCE_DIR [--output PATH] [--show N]
-    python -m earshot run_quality_checks SOURCE_DIR --fail-on-error
+    python -m earshot top_episodes_past_7_days SOURCE_DIR --analysis-date 2024-05-01 --days 7
 
-Without --output the first rows are printed. ``--fail-on-error`` makes the quality run exit
-non-zero when a check fails.
+Without --output the first rows are printed. The quality run exits non-zero when a check fails,
+unless ``--allow-failures`` is given.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
+from earshot.config import Clock
 from earshot.plans import jobs
 
 
@@ -34,11 +36,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir")
     parser.add_argument("--output", help="write the result here as Parquet, replacing earlier contents")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
-    parser.add_argument("--fail-on-error", action="store_true", help="quality run: exit 1 on a failing check")
+    parser.add_argument("--allow-failures", action="store_true", help="quality run: exit 0 even if a check fails")
+    parser.add_argument("--analysis-date", type=dt.date.fromisoformat, help="date that ages, cohorts and windows count from (YYYY-MM-DD)")
+    parser.add_argument("--days", type=int, help="length of a report's window in days")
+    parser.add_argument("--relation", help="quality run: only the checks of this relation")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"earshot-{args.job}").getOrCreate()
-    kwargs = {"fail_on_error": True} if args.fail_on_error and args.job == "run_quality_checks" else {}
+    kwargs = {"fail_on_error": not args.allow_failures, "relation": args.relation, "days": args.days}
+    if args.analysis_date:
+        midnight = dt.datetime.combine(args.analysis_date, dt.time()) + dt.timedelta(days=1)
+        kwargs["clock"] = Clock(args.analysis_date, args.analysis_date, midnight)
+    known = inspect.signature(names[args.job]).parameters
+    for option in ("analysis_date", "days", "relation"):
+        if getattr(args, option) is not None and {"analysis_date": "clock"}.get(option, option) not in known:
+            parser.error(f"{args.job} takes no --{option.replace('_', '-')}")
+    kwargs = {name: value for name, value in kwargs.items() if name in known and value is not None}
     try:
         result = names[args.job](spark, args.source_dir, **kwargs)
     except Exception as exc:  # report the failure and signal it through the exit code

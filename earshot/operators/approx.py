@@ -4,9 +4,9 @@ Both sketches are mergeable aggregation buffers, so Spark computes them with par
 per task and merges the small buffers after the shuffle; no group's values are gathered in one
 place.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``). At a relative standard
-  deviation of 1% the sketch stays in its sparse, near-exact form for small groups, and its error
-  on large groups is far inside a 5% bound.
+* Listeners per episode use HyperLogLog sketches that list the values of small groups, so that
+  counts of up to a few hundred are exact; listeners per day use ``approx_count_distinct`` with a
+  relative standard deviation of 1%.
 * Quantiles use ``percentile_approx`` with accuracy 10,000: the returned value is an actual input
   value whose rank is within n/10,000 of the requested rank.
 """
@@ -21,6 +21,9 @@ from earshot.functions.rounding import round_ratio
 
 DISTINCT_RSD = 0.01
 
+#: Logarithm of the sketch's registers per episode; it counts small groups exactly.
+SKETCH_BITS = 14
+
 QUANTILE_ACCURACY = 10_000
 
 
@@ -28,9 +31,9 @@ def minutes(seconds):
     return round_ratio(seconds, 60, 1)
 
 
-def approx_unique_listeners_per_episode(stg_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_unique_listeners_per_episode(stg_events: DataFrame) -> DataFrame:
     return stg_events.groupBy("episode_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("unique_listeners_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).alias("unique_listeners_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
 

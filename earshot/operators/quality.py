@@ -246,7 +246,7 @@ class QualityCheckFailed(RuntimeError):
 
 def assert_passing(results: DataFrame) -> None:
     """Fail the run when any check failed ('warn' does not fail it). Reads only failing rows."""
-    failing = results.filter(F.col("status") == FAIL).select("relation", "check_name", "failures").limit(50).collect()
+    failing = results.filter(F.col("status") == FAIL).select("relation", "check_name", "failures").collect()
     if failing:
         listed = ", ".join(f"{r.relation}.{r.check_name}={r.failures}" for r in failing)
-        raise QualityCheckFailed(f"{len(failing)}+ failing checks: {listed}")
+        raise QualityCheckFailed(f"{len(failing)} failing checks: {listed}")

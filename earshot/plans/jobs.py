@@ -125,9 +125,9 @@ def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Marts -------------------------------------------------------------------------------------
 
 
-def build_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_dim_users(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Store and return the user dimension (days since signup, lifecycle cohort)."""
-    return marts.store_dim_users(model_for(spark, source_dir), _store(spark, "build_dim_users"))
+    return marts.store_dim_users(model_for(spark, source_dir, clock), _store(spark, "build_dim_users"))
 
 
 def build_dim_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,9 +149,9 @@ def build_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame
     return marts.store_daily_activity(store)
 
 
-def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild all four marts and publish the intermediate relations; returns row counts."""
-    return marts.build_marts(model_for(spark, source_dir), _store(spark, "build_marts"))
+def build_marts(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Rebuild all four marts and publish them and the intermediate relations; returns row counts."""
+    return marts.build_marts(model_for(spark, source_dir, clock), _store(spark, "build_marts"))
 
 
 def fact_listening_sessions_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,10 +169,10 @@ def daily_user_activity_daily_grain(spark: SparkSession, source_dir: str) -> Dat
 # --- Reports -----------------------------------------------------------------------------------
 
 
-def top_episodes_past_7_days(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """The ten episodes with most completed sessions dated in the eight days ending on the analysis date."""
+def top_episodes_past_7_days(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, days: int = 7) -> DataFrame:
+    """The ten episodes with most completed sessions dated from ``days`` before the analysis date to that date."""
     m = model_for(spark, source_dir, clock)
-    return reports.top_episodes(m.fact, m.dim_episodes, clock.analysis_date, days=7, k=10)
+    return reports.top_episodes(m.fact, m.dim_episodes, clock.analysis_date, days=days, k=10)
 
 
 def listen_through_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -499,67 +499,96 @@ def backfill_session_dates(
 # --- Streaming ---------------------------------------------------------------------------------
 
 
-def _feed(spark: SparkSession, source_dir: str, delivery: str = "event_logs") -> DataFrame:
+def _feed(spark: SparkSession, source_dir: str, files_per_batch: int, *deliveries: str) -> DataFrame:
     use_utc(spark)
-    return streaming.read_feed(spark, source_dir, f"{delivery}.parquet")
+    return streaming.read_feed(spark, streaming.delivery_path(source_dir, *deliveries or ("event_logs",)), files_per_batch)
 
 
-def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_clean_events(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Distinct typed events of the feed, stored micro-batch by micro-batch."""
     store = _store(spark, "stream_clean_events")
     return streaming.clean_events_stream(
-        spark, _feed(spark, source_dir), store, new_progress_dir(spark, "stream_clean_events")
+        spark, _feed(spark, source_dir, files_per_batch), store, new_progress_dir(spark, "stream_clean_events")
     )
 
 
-def stream_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_session_metrics(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Lifetime sessions kept current from the feed, upserted by session group."""
     m = model_for(spark, source_dir)
     marts_ = streaming.sessions_stream(
-        spark, _feed(spark, source_dir), m.stg_episodes, m.dim_users, _store(spark, "stream_session_metrics"),
+        spark, _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _store(spark, "stream_session_metrics"),
         new_progress_dir(spark, "stream_session_metrics"), daily=False,
     )
     return marts_.fact.read().select(*sessions.SESSION_COLUMNS)
 
 
-def stream_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_user_activity(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """The daily user activity mart kept current from the feed."""
     m = model_for(spark, source_dir)
     marts_ = streaming.sessions_stream(
-        spark, _feed(spark, source_dir), m.stg_episodes, m.dim_users, _store(spark, "stream_daily_user_activity"),
+        spark, _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _store(spark, "stream_daily_user_activity"),
         new_progress_dir(spark, "stream_daily_user_activity"), daily=True,
     )
     return marts_.daily.read()
 
 
-def stream_event_counts_per_window(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_event_counts_per_window(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Distinct events and listeners per five-minute window and event type, from the feed."""
     return streaming.event_counts_stream(
-        spark, _feed(spark, source_dir), _store(spark, "stream_event_counts_per_window"),
+        spark, _feed(spark, source_dir, files_per_batch), _store(spark, "stream_event_counts_per_window"),
         new_progress_dir(spark, "stream_event_counts_per_window"),
     )
 
 
-def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Running accepted and rejected counts per outcome, from the feed."""
     return streaming.quality_counts_stream(
-        spark, _feed(spark, source_dir), _store(spark, "stream_quality_counts"),
+        spark, _feed(spark, source_dir, files_per_batch), _store(spark, "stream_quality_counts"),
         new_progress_dir(spark, "stream_quality_counts"),
     )
 
 
-def stream_future_event_alerts(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def stream_future_event_alerts(
+    spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Alerts for events stamped after the run clock, appended as they arrive."""
     return streaming.future_event_alerts_stream(
-        spark, _feed(spark, source_dir), clock.now, _store(spark, "stream_future_event_alerts"),
+        spark, _feed(spark, source_dir, files_per_batch), clock.now, _store(spark, "stream_future_event_alerts"),
         new_progress_dir(spark, "stream_future_event_alerts"),
     )
 
 
-def stream_daily_sessions_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_sessions_watermarked(
+    spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
     """Daily sessions finalised behind a one-day event-time watermark."""
     m = model_for(spark, source_dir)
     return streaming.daily_sessions_watermarked_stream(
-        spark, _feed(spark, source_dir), m.stg_episodes, _store(spark, "stream_daily_sessions_watermarked"),
+        spark, _feed(spark, source_dir, files_per_batch), m.stg_episodes, clock.now, _store(spark, "stream_daily_sessions_watermarked"),
         new_progress_dir(spark, "stream_daily_sessions_watermarked"),
     )
+
+
+def stream_sessions_with_restart(
+    spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
+) -> DataFrame:
+    """The session fact kept by a stream that stops after event_logs and resumes with event_updates.
+
+    Both runs share one progress folder, so the second reads only what the first has not.
+    """
+    m = model_for(spark, source_dir)
+    store, progress = _store(spark, "stream_sessions_with_restart"), new_progress_dir(spark, "stream_sessions_with_restart")
+    for deliveries in (("event_logs",), ("event_logs", "event_updates")):
+        feed = _feed(spark, source_dir, files_per_batch, *deliveries)
+        kept = streaming.sessions_stream(spark, feed, m.stg_episodes, m.dim_users, store, progress)
+    return kept.fact.read()

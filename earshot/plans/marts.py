@@ -53,6 +53,9 @@ def build_marts(model: ListeningModel, store: TableStore, publish: bool = True)
     store_dim_episodes(model, store)
     store_fact(model, store)
     store_daily_activity(store)
+    if publish:
+        # Each run has a folder of its own; the names always lead to the latest one.
+        publish_views({name: store.read(name) for name in MARTS})
     counts = [store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("relation"), "row_count") for name in MARTS]
     return reduce(DataFrame.unionByName, counts)

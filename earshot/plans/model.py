@@ -114,6 +114,6 @@ class ListeningModel:
             "stg_events": self.stg_events,
             "stg_users": self.stg_users,
             "stg_episodes": self.stg_episodes,
-            "int_events_enriched": self.events_enriched,
-            "int_session_metrics": self.session_metrics,
+            "events_enriched": self.events_enriched,
+            "session_metrics": self.session_metrics,
         }

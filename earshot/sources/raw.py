@@ -72,25 +72,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in too few splits over the cluster's parallelism.
-
-    A delivery written as one large row group is read by a single task, which would then parse
-    and pre-aggregate every row alone. Large inputs already have many splits and are left as they
-    are, so this adds no shuffle at scale. Rows are hashed on all their columns, which spreads
-    them evenly (a hot user or episode is not kept together) without the local sort a
-    round-robin repartition needs for deterministic retries.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal an input that arrives in too few splits over ``partitions`` tasks; None leaves it as it is.
+
+    A delivery written as one large row group is otherwise read, parsed and pre-aggregated by a
+    single task. Rows are hashed on all their columns, which keeps no hot user or episode together.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, *df.columns)
-    return df
+    return df.repartition(partitions, *df.columns) if partitions else df
 
 
 class RawSources:
-    """The raw tables of one delivery folder, read lazily with their declared schemas."""
+    """The raw tables of one delivery folder, read lazily with their declared schemas.
+
+    ``event_partitions`` deals the events out anew after reading, for deliveries in a few huge row
+    groups; by default their own splits stay.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", event_partitions: int | None = None):
+        self.event_partitions = event_partitions
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
@@ -99,10 +98,10 @@ class RawSources:
         return read_declared(self.spark, table_path(self.source_dir, name), SCHEMAS[name], self.fmt)
 
     def event_logs(self) -> DataFrame:
-        return spread(self._read("event_logs"))
+        return spread(self._read("event_logs"), self.event_partitions)
 
     def event_updates(self) -> DataFrame:
-        return spread(self._read("event_updates"))
+        return spread(self._read("event_updates"), self.event_partitions)
 
     def users(self) -> DataFrame:
         return self._read("users")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,11 +49,14 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        """Whether the table is there; any other trouble with reading it is raised."""
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except Exception:  # the folder does not exist or holds no table yet
-            return False
+        except AnalysisException as problem:
+            if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or nothing in it yet
+                return False
+            raise
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

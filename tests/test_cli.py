@@ -17,4 +17,4 @@ def test_runs_a_job_and_writes_its_result(spark, sf0001, tmp_path):
 
 
 def test_failing_quality_run_exits_non_zero(sf0001):
-    assert main(["run_quality_checks", sf0001, "--fail-on-error"]) == 1
+    assert main(["run_quality_checks", sf0001]) == 1

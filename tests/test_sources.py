@@ -52,4 +52,4 @@ def test_build_marts_is_repeatable(spark, sf0001):
     second = {r.relation: r.row_count for r in jobs.build_marts(spark, sf0001).collect()}
     assert first == second
     assert set(first) == {"dim_users", "dim_episodes", "fact_listening_sessions", "mart_daily_user_activity"}
-    assert spark.table("int_session_metrics").count() == first["fact_listening_sessions"]
+    assert spark.table("session_metrics").count() == first["fact_listening_sessions"]

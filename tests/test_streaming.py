@@ -6,7 +6,9 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from earshot.functions.parsing import parse_event_time
 from earshot.plans import jobs
 from earshot.session import new_progress_dir, new_run_dir
 from earshot.sources.tables import TableStore
@@ -32,7 +34,7 @@ def feed(sf0001, tmp_path_factory):
 def test_sessions_and_daily_mart_across_batches(spark, sf0001, feed):
     m = jobs.model_for(spark, sf0001)
     marts = streaming.sessions_stream(
-        spark, streaming.read_feed(spark, feed), m.stg_episodes, m.dim_users,
+        spark, streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users,
         TableStore(spark, new_run_dir(spark, "test_stream")), new_progress_dir(spark, "test_stream"), daily=True,
     )
     assert _sorted(marts.fact.read()) == _sorted(m.fact)
@@ -41,7 +43,7 @@ def test_sessions_and_daily_mart_across_batches(spark, sf0001, feed):
 
 def test_distinct_events_across_batches(spark, sf0001, feed):
     got = streaming.clean_events_stream(
-        spark, streaming.read_feed(spark, feed), TableStore(spark, new_run_dir(spark, "test_stream_events")),
+        spark, streaming.read_feed(spark, feed, files_per_batch=1), TableStore(spark, new_run_dir(spark, "test_stream_events")),
         new_progress_dir(spark, "test_stream_events"),
     )
     assert _sorted(got) == _sorted(jobs.model_for(spark, sf0001).distinct_events)
@@ -49,7 +51,7 @@ def test_distinct_events_across_batches(spark, sf0001, feed):
 
 def test_window_counts_across_batches(spark, sf0001, feed):
     got = streaming.event_counts_stream(
-        spark, streaming.read_feed(spark, feed), TableStore(spark, new_run_dir(spark, "test_stream_windows")),
+        spark, streaming.read_feed(spark, feed, files_per_batch=1), TableStore(spark, new_run_dir(spark, "test_stream_windows")),
         new_progress_dir(spark, "test_stream_windows"),
     )
     single = jobs.stream_event_counts_per_window(spark, sf0001)
@@ -58,7 +60,7 @@ def test_window_counts_across_batches(spark, sf0001, feed):
 
 def test_quality_counts_across_batches(spark, sf0001, feed):
     got = streaming.quality_counts_stream(
-        spark, streaming.read_feed(spark, feed), TableStore(spark, new_run_dir(spark, "test_stream_quality")),
+        spark, streaming.read_feed(spark, feed, files_per_batch=1), TableStore(spark, new_run_dir(spark, "test_stream_quality")),
         new_progress_dir(spark, "test_stream_quality"),
     )
     assert _sorted(got) == _sorted(jobs.stream_quality_counts(spark, sf0001))
@@ -70,6 +72,49 @@ def test_restart_resumes_from_saved_progress(spark, sf0001, feed):
     store = TableStore(spark, new_run_dir(spark, "test_stream_restart"))
     progress = new_progress_dir(spark, "test_stream_restart")
     for _ in range(2):
-        marts = streaming.sessions_stream(spark, streaming.read_feed(spark, feed), m.stg_episodes, m.dim_users,
+        marts = streaming.sessions_stream(spark, streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users,
                                           store, progress)
     assert _sorted(marts.fact.read()) == _sorted(m.fact)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf0001, tmp_path_factory):
+    """The smallest delivery with each table as a folder of part files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("event_logs", "event_updates", "users", "episodes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_folder_tables_stream_like_single_files(spark, sf0001, folder_tables):
+    got = jobs.stream_clean_events(spark, folder_tables, files_per_batch=1)
+    assert _sorted(got) == _sorted(jobs.model_for(spark, sf0001).distinct_events)
+
+
+def test_restart_reads_each_delivery_once(spark, sf0001, folder_tables):
+    got = jobs.stream_sessions_with_restart(spark, folder_tables)
+    assert _sorted(got) == _sorted(jobs.model_for(spark, sf0001, events="both").fact)
+
+
+def test_wrong_device_clocks_do_not_close_days(spark, sf0001, tmp_path):
+    """Events that arrive in order of time are all counted, although some are stamped years ahead."""
+    events = spark.read.parquet(f"{sf0001}/event_logs.parquet").withColumn("at", parse_event_time(F.col("timestamp")))
+    early, late = F.col("at") < "2024-02-10", F.col("at") >= "2024-03-20"
+    for part in (early | (F.col("at") > "2024-05-03"), ~early & ~late, late & (F.col("at") <= "2024-05-03")):
+        events.filter(part).drop("at").coalesce(1).write.mode("append").parquet(f"{tmp_path}/event_logs.parquet")
+    for name in ("users", "episodes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    one, many = (jobs.stream_daily_sessions_watermarked(spark, str(tmp_path), files_per_batch=n) for n in (1000, 1))
+    assert one.count() > 0
+    assert _sorted(many) == _sorted(one)
+
+
+def test_daily_mart_after_batches_without_it(spark, sf0001, feed):
+    m = jobs.model_for(spark, sf0001)
+    store, events = TableStore(spark, new_run_dir(spark, "test_stale")), m.distinct_events
+    for tag, daily in (("a", False), ("b", True)):
+        part = events.filter(f"pmod(hash(user_id), 2) = {int(daily)}")
+        for_part = spark.createDataFrame(part.collect(), part.schema)
+        marts = streaming.IncrementalMarts(store, m.stg_episodes, m.dim_users)
+        marts.apply(for_part, tag, daily=daily) if store.exists(marts.fact.name) else marts.create(for_part, tag, daily=daily)
+    assert _sorted(marts.daily.read()) == _sorted(m.daily_activity)
