@@ -29,7 +29,7 @@ from earshot.llm.tables import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 120_000, 64
 _PIECES_AT_ONCE = 20_000
 
 

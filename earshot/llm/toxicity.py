@@ -33,7 +33,7 @@ FEATURES = 1 << 18
 MAX_TEXTS = 3000  # labelled texts of each class
 MAX_WORDS = 6000  # words of each class
 LANDMARKS = 300
-_CACHE = 300_000
+_CACHE = 120_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPELLED = re.compile(r"(?<!\S)\S(?:[^\S\n]\S(?!\S)){2,}")
 
