@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ from earshot.llm.tables import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 120_000, 64
+REMEMBERED, LONGEST = 300_000, 64
 _PIECES_AT_ONCE = 20_000
+#: Texts are encoded together up to about this many characters; a longer text goes alone.
+_CHARS_AT_ONCE = 1 << 18
+_BYTES = [bytes((b,)) for b in range(256)]
 
 
 class RankQueue:
@@ -40,11 +44,11 @@ class RankQueue:
         self.places: dict[int, list[int]] = {}
         self.levels = [[0] * ((ranks >> shift) + 1) for shift in (6, 12, 18)]
 
-    def add(self, rank: int, place: int) -> None:
+    def add(self, rank: int, *places: int) -> None:
         if (own := self.places.get(rank)) is not None:
-            own.append(place)
+            own.extend(places)
             return
-        self.places[rank] = [place]
+        self.places[rank] = list(places)
         for level in self.levels:
             seen = level[rank >> 6]
             level[rank >> 6] = seen | 1 << (rank & 63)
@@ -78,26 +82,31 @@ class BytePairs:
         self.tokens = [b""] * self.size
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.byte_pairs = np.array([[self.ranks.get(a + b, -1) for b in _BYTES] for a in _BYTES])
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each piece."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as little-endian unsigned 32-bit numbers."""
         ranks, none = self.ranks, -1
-        parts: list[bytes | None] = [bytes((b,)) for piece in pieces for b in piece]
-        after, pair = list(range(1, len(parts) + 1)), [none] * len(parts)
-        before = list(range(-1, len(parts) - 1))
-        end = 0
-        for piece in pieces:
-            if piece:
-                before[end] = none
-                end += len(piece)
-                after[end - 1] = none
+        ends = np.cumsum([0, *map(len, pieces)])
+        filled = np.unique(ends)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        if not len(data):
+            return [b""] * len(pieces)
+        first = np.full(len(data), none, np.int64)
+        first[:-1] = self.byte_pairs[data[:-1], data[1:]]
+        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        first[filled[1:] - 1] = after[filled[1:] - 1] = before[filled[:-1]] = none
         queue = RankQueue(self.size)
-        for i, j in enumerate(after):
-            if j != none and (rank := ranks.get(parts[i] + parts[j])) is not None:
-                pair[i] = rank
-                queue.add(rank, i)
+        order = np.argsort(first, kind="stable")[np.count_nonzero(first == none) :]
+        lowest_ranks, begins = np.unique(first[order], return_index=True)
+        order, begins = order.tolist(), begins.tolist()
+        for rank, i, j in zip(lowest_ranks.tolist(), begins, [*begins[1:], len(order)]):
+            queue.add(rank, *order[i:j])
+        parts: list[bytes | None] = list(map(_BYTES.__getitem__, data.tolist()))
+        pair, after, before = first.tolist(), after.tolist(), before.tolist()
+        rank_of, waiting = ranks.get, queue.places
         while (found := queue.pop()) is not None:
             rank, places = found
             places.sort()  # of equal pairs the first goes first
@@ -105,39 +114,48 @@ class BytePairs:
                 if pair[i] != rank:
                     continue  # stale: one of its tokens has merged otherwise
                 j, lowest = after[i], rank
-                parts[i] += parts[j]
+                joined = parts[i] = parts[i] + parts[j]
                 parts[j], pair[j] = None, none
                 after[i] = k = after[j]
-                if k != none:
+                if k == none:
+                    pair[i] = none
+                else:
                     before[k] = i
-                for left, right in ((before[i], i), (i, k)):
-                    if left != none:
-                        new = ranks.get(parts[left] + parts[right], none) if right != none else none
-                        pair[left] = new
-                        if new != none:
+                    pair[i] = new = rank_of(joined + parts[k], none)
+                    if new != none:
+                        if new in waiting:
+                            waiting[new].append(i)
+                        else:
+                            queue.add(new, i)
+                        lowest = min(lowest, new)
+                if (left := before[i]) != none:
+                    pair[left] = new = rank_of(parts[left] + joined, none)
+                    if new != none:
+                        if new in waiting:
+                            waiting[new].append(left)
+                        else:
                             queue.add(new, left)
-                            lowest = min(lowest, new)
+                        lowest = min(lowest, new)
                 if lowest < rank:  # a lower pair has come up: it goes before the rest of these
-                    for left in places[n + 1 :]:
-                        queue.add(rank, left)
+                    if rest := places[n + 1 :]:
+                        queue.add(rank, *rest)
                     break
-        out, start = [], 0
-        for piece in pieces:
-            out.append([ranks[p] for p in parts[start : start + len(piece)] if p is not None])
-            start += len(piece)
-        return out
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit numbers."""
-        pieces = self.pieces(text)
-        if new := list(set(pieces).difference(self.known)):
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, list(set(pieces))
-            for i in range(0, len(new), _PIECES_AT_ONCE):
-                some = new[i : i + _PIECES_AT_ONCE]
-                for piece, ids in zip(some, self.merge([p.encode() for p in some])):
-                    self.known[piece] = np.array(ids, "<u4").tobytes()
-        encoded = b"".join(map(self.known.__getitem__, pieces))
+        tokens = [p for p in parts if p is not None]
+        ids = np.fromiter(map(ranks.__getitem__, tokens), "<u4", len(tokens)).tobytes()
+        at = (4 * np.searchsorted(np.cumsum([0, *map(len, tokens)]), ends)).tolist()
+        return [ids[i:j] for i, j in zip(at, at[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit numbers."""
+        cut = [self.pieces(text) for text in texts]
+        distinct = set().union(*cut)
+        new = list(distinct.difference(self.known))
+        if len(self.known) + len(new) > REMEMBERED:  # keep what these texts need
+            self.known = {piece: self.known[piece] for piece in distinct.intersection(self.known)}
+        for i in range(0, len(new), _PIECES_AT_ONCE):
+            some = new[i : i + _PIECES_AT_ONCE]
+            self.known.update(zip(some, self.merge([p.encode() for p in some])))
+        encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in new:
             if len(piece) > LONGEST:
                 del self.known[piece]
@@ -162,9 +180,14 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(vocabulary, pattern)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                some = batch.slice(first, 500)
-                ids = [coder.encode(t.as_py() or "") for t in some.column(1)]
+            chars = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            first = 0
+            while first < len(batch):
+                done = int(chars[first - 1]) if first else 0
+                end = max(first + 1, int(np.searchsorted(chars, done + _CHARS_AT_ONCE, "right")))
+                some = batch.slice(first, end - first)
+                first = end
+                ids = coder.encode([t or "" for t in some.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())], [id_col, "ids", "decoded"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))

@@ -126,7 +126,7 @@ def test_byte_pairs_like_the_reference_library():
     pick = random.Random(1)
     texts = ["", "a" * 3000, "ab" * 900 + "!", *("".join(pick.choices("aaab thein  \n\t\x1c\x85\xa0'sé1234€𝒳.,中", k=pick.randint(0, 80))) for _ in range(1500))]
     for text in texts:
-        ids = coder.encode(text)
+        ids = coder.encode([text])[0]
         assert np.frombuffer(ids, "<u4").tolist() == other.encode_ordinary(text)
         assert coder.decode(ids).decode() == text
 
