@@ -213,7 +213,9 @@ def backfill(store: TableStore, name: str, rebuilt_fact: DataFrame, start: dt.da
     sessions are overwritten with an empty partition; dates outside the range are not touched.
     """
     in_range = F.col("session_date").between(F.lit(start), F.lit(end))
-    fresh = rebuilt_fact.filter(in_range).select(*BACKFILL_COLUMNS)
+    checkpoint_dir(rebuilt_fact.sparkSession)
+    # Kept once: the write and the list of its dates both read it.
+    fresh = rebuilt_fact.filter(in_range).select(*BACKFILL_COLUMNS).checkpoint()
     store.replace_partitions(name, fresh, ["session_date"])
     # Dates of the range (a parameter-bounded list) that held rows before but have none now.
     stored_dates = {r[0] for r in store.read(name).filter(in_range).select("session_date").distinct().collect()}

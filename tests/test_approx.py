@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.operators import approx
 from earshot.plans import jobs
 
 
@@ -23,6 +24,17 @@ def test_unique_listeners_estimate(spark, sf0001):
             assert abs(r.unique_listeners_estimate - r.target) / r.target <= 0.15
 
 
+def test_small_listener_counts_are_within_two(spark):
+    # Made-up events: 3000 episodes with 50 to 100 listeners each, every listener twice.
+    events = spark.range(3000).select(
+        F.col("id").cast("string").alias("episode_id"),
+        F.explode(F.expr("sequence(1L, 50 + id % 51)")).alias("n"))
+    events = events.withColumn("user_id", F.concat_ws("-", "episode_id", "n"))
+    rows = approx.approx_unique_listeners_per_episode(events.union(events)).collect()
+    assert len(rows) == 3000
+    assert all(abs(r.unique_listeners_estimate - (50 + int(r.episode_id) % 51)) <= 2 for r in rows)
+
+
 def test_daily_active_users_estimate(spark, sf0001):
     est = jobs.approx_daily_active_users(spark, sf0001)
     exact = jobs.stg_events(spark, sf0001).filter(F.col("event_timestamp").isNotNull()).groupBy(
