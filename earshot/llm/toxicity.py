@@ -33,6 +33,8 @@ FEATURES = 1 << 18
 MAX_TEXTS = 3000  # labelled texts of each class
 MAX_WORDS = 6000  # words of each class
 LANDMARKS = 300
+#: Steepness of the score around its threshold, and how many missed toxic texts a rejected clean one outweighs.
+SLOPE, CLEAN_ERROR = 8.0, 3.0
 _CACHE = 120_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPELLED = re.compile(r"(?<!\S)\S(?:[^\S\n]\S(?!\S)){2,}")
@@ -197,10 +199,21 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         weights, bias = _train(toxic, clean)
     # Labelled texts place the step between the worst words of clean texts and those of toxic ones.
     seen = sample.select("toxic", _worst(ToxicityModel(weights, bias, 1.0, 0.0), F.col("text")).alias("margin")).toPandas()
-    low = np.quantile(seen.margin[seen.toxic == 0], 0.995) if n_clean else -1.0
-    high = np.quantile(seen.margin[seen.toxic == 1], 0.05)
-    middle, gap = (low + high) / 2, max(high - low, 0.2)
-    return ToxicityModel(weights, bias, float(8 / gap), float(-8 / gap * middle + np.log(0.7 / 0.3)))
+    middle = _step(seen.margin[seen.toxic == 0].to_numpy(), seen.margin[seen.toxic == 1].to_numpy())
+    return ToxicityModel(weights, bias, SLOPE, float(-SLOPE * middle + np.log(0.7 / 0.3)))
+
+
+def _step(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The margin that tells two classes apart with the fewest errors, in the middle of the widest such gap.
+
+    Some texts are labelled toxic for no word that others share, so their margins may lie anywhere.
+    """
+    places = np.unique(np.concatenate([clean, toxic]))
+    rejected = 1 - np.searchsorted(np.sort(clean), places, "right") / max(len(clean), 1)
+    missed = np.searchsorted(np.sort(toxic), places, "right") / max(len(toxic), 1)
+    gap = np.diff(places, append=places[-1] + 0.2)
+    best = np.lexsort((-gap, (CLEAN_ERROR * rejected + missed).round(9)))[0]
+    return float(places[best] + gap[best] / 2)
 
 
 def _worst(model: ToxicityModel, text: Column) -> Column:

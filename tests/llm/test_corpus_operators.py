@@ -201,3 +201,9 @@ def test_toxicity_on_held_out_texts(spark, none):
     odd = spark.createDataFrame([(None,), ("",), ("g r u m p f",)], "text string").select(toxicity.toxicity(model, F.col("text"))).collect()
     assert odd[0][0] == odd[1][0] < 0.7
     assert toxicity.fit(none, frame.select("doc_id", "toxic")).probability(np.zeros(1))[0] == pytest.approx(0.5)
+
+
+def test_toxicity_threshold_ignores_texts_without_insults():
+    clean, toxic = np.linspace(-0.9, -0.3, 100), np.array([-0.8, -0.7, *np.linspace(1.5, 2, 18)])
+    assert toxicity._step(clean, toxic) == pytest.approx(0.6)
+    assert toxicity._step(clean, np.zeros(0)) >= -0.3
