@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.tables import read
+from earshot.llm.tables import in_small_batches, read
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -190,7 +190,7 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
                 ids = coder.encode([t or "" for t in some.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())], [id_col, "ids", "decoded"])
 
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_col), F.col(text_col).alias("text"))
     return rows.mapInArrow(each, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary, decoded binary")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import words
-from earshot.llm.tables import read
+from earshot.llm.tables import in_small_batches, read
 
 SMALLEST, NORMAL, LARGEST = 16, 64, 256
 _GEAR = np.random.default_rng(64).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -122,7 +122,7 @@ def fingerprint_stability(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Ids are cut into ranges at ids that exist, and the row at each cut is also sent to the range above
     it, as the text that follows there. No text moves more than twice.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("place", F.coalesce("id", F.lit(-(1 << 63))))
+    rows = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("place", F.coalesce("id", F.lit(-(1 << 63))))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = min(MAX_RANGES, size // RANGE_BYTES + 1)
     cuts, top = rows.agg(F.percentile_approx("place", [i / n for i in range(n)], 100 * n), F.max("place")).first()

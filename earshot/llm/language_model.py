@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import words
-from earshot.llm.tables import read
+from earshot.llm.tables import in_small_batches, read
 
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
@@ -241,7 +241,7 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     their end alone; repeated rows are learnt and scored each; without training texts all words are
     equally unknown.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, ranges = size // CHUNK_BYTES + 1, min(MAX_RANGES, size // RANGE_BYTES + 4)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot.llm import words
-from earshot.llm.tables import read
+from earshot.llm.tables import in_small_batches, read
 
 CHUNK_BYTES = 4 << 20
 RANGE_EDGES = 2_000_000
@@ -111,7 +111,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", window: int = 35) -
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
     ranges = min(MAX_RANGES, size // (6 * RANGE_EDGES) + 8)
-    dealt = docs.select(F.pmod(F.xxhash64(text_col, *(c for c, t in docs.dtypes if c != text_col and not t.startswith("map"))), F.lit(chunks)).alias("chunk"), F.col(text_col).alias("text"), rest.alias("rest"))
+    dealt = in_small_batches(docs).select(F.pmod(F.xxhash64(text_col, *(c for c, t in docs.dtypes if c != text_col and not t.startswith("map"))), F.lit(chunks)).alias("chunk"), F.col(text_col).alias("text"), rest.alias("rest"))
     answers = (dealt.groupBy("chunk").applyInArrow(_ask(window, ranges), "chunk long, range int, edges binary")
                .groupBy("range").applyInArrow(_answer, "chunk long, range int, n int, shared binary"))
     shape = T.StructType([dealt.schema["rest"], dealt.schema["text"]]).add("kept", "string").add("n_words", "long").add("n_removed", "long")

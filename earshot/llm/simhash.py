@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected
-from earshot.llm.tables import read, stored
+from earshot.llm.tables import in_small_batches, read, stored
 
 BITS = 64
 #: Fingerprints that share a part's value are compared pairwise up to this many; see ``_star_links``.
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
-    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("print")))
+    prints = stored(in_small_batches(docs).select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("print")))
     least = stored(prints.groupBy("print").agg(F.min("id").alias("least")))
     roots = connected(linked_prints(least.select("print"), max_bits))
     placed = least.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

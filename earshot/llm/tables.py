@@ -12,6 +12,20 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+#: Most rows in one Arrow batch between Spark and Python. Texts are long: Spark's default of 10,000 rows
+#: makes batches that each task holds several times over, outside the heap and in its Python worker.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows; their session sends rows to Python in small batches from now on, or in smaller ones if set so."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+    return df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, kept in the shared checkpoint folder so that no executor has to survive."""
     checkpoint_dir(df.sparkSession)

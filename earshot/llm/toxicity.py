@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.tables import read, stored
+from earshot.llm.tables import in_small_batches, read, stored
 
 #: Kernel: places of the second and third character behind the first, and the decay of each gap.
 PATTERNS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
@@ -91,8 +91,8 @@ class ToxicityModel:
                 if new := list(set().union(*bags).difference(known)):
                     if len(known) > _CACHE:
                         known, new = {}, list(set().union(*bags))
-                    for i in range(0, len(new), 20_000):
-                        known.update(zip(new[i : i + 20_000], self.margins(new[i : i + 20_000]).tolist()))
+                    for i in range(0, len(new), 5_000):
+                        known.update(zip(new[i : i + 5_000], self.margins(new[i : i + 5_000]).tolist()))
                 worst[first : first + len(bags)] = [max(map(known.__getitem__, b), default=-1.0) for b in bags]
             yield worst
 
@@ -170,7 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     marks = marks.join(docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id")), "id", "left_semi").dropDuplicates(["id"])
     some = [marks.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(MAX_TEXTS) for c in (0, 1)]
     chosen = F.broadcast(some[0].union(some[1]))  # twice MAX_TEXTS ids
-    sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").dropDuplicates(["text"])
+    sample = stored(in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").dropDuplicates(["text"])
                     .select("toxic", "text", F.filter(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]+", "")), lambda w: w != "").alias("words")))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
