@@ -30,8 +30,8 @@ from earshot.llm.tables import in_small_batches, read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 300_000, 64
-_PIECES_AT_ONCE = 20_000
+REMEMBERED, LONGEST = 120_000, 64
+_PIECES_AT_ONCE = 10_000
 #: Texts are encoded together up to about this many characters; a longer text goes alone.
 _CHARS_AT_ONCE = 1 << 18
 _BYTES = [bytes((b,)) for b in range(256)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Regular expression of a word, for Spark's own string functions.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Texts are worked on in slices of about this many bytes, to bound memory; a longer text is one slice.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
