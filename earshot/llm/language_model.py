@@ -10,8 +10,7 @@ one unknown word, the same chance.
 The work is dealt out by hash. Texts form chunks of a few megabytes. A chunk asks for its distinct
 word pairs and words; one task holds all restaurants of a range of contexts, or a range of words, and
 answers each chunk in the order it asked. So the model is never in one place, and a word that makes up
-a tenth of the corpus is sent once per chunk. Contexts are told apart by 20 bits of their hash: words
-that share them share a restaurant.
+a tenth of the corpus is sent once per chunk. Contexts and words are told apart by 64-bit hashes each.
 """
 
 from __future__ import annotations
@@ -30,36 +29,51 @@ from earshot.llm.tables import in_small_batches, read
 
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
-CONTEXT_BITS = 20
 #: Samples of the seating: left out at first, then averaged.
 BURN_IN, SAMPLES = 2, 3
 #: Concentration of a context's restaurant and of the shared one.
 STRENGTH, TOP_STRENGTH = 1.0, 10.0
 #: Discount of the shared restaurant, where each word sits at one table.
 TOP_DISCOUNT = 0.5
-_WORD_BITS = np.uint64(64 - CONTEXT_BITS)
+_HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _END, _START = np.uint64(0xE4D0FE4D0FE4D0F5), np.uint64(0x57A2757A2757A275)
 
 
 @dataclass
 class Tokens:
-    """Words of a chunk's texts with an end after each text."""
+    """Words of a chunk's texts with an end after each text.
 
+    ``word`` and ``pair`` are places among the distinct ``words`` and ``pairs``. A pair holds the place of
+    its context in ``contexts`` and, in the lower half, that of its word in ``words``.
+    """
+
+    words: np.ndarray
     word: np.ndarray
+    contexts: np.ndarray
+    pairs: np.ndarray
     pair: np.ndarray
     text: np.ndarray
 
 
-def _tokens(column: pa.Array) -> Tokens:
-    found, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _tokens(column: pa.Array, paired: bool = True) -> Tokens:
+    found, texts = [np.array([_START])], [np.zeros(0, np.int64)]
     for part in words.slices(column, lower=True):
         cut = words.cut(part)
         found.append(np.insert(words.hash_bytes(part.data, cut.starts, cut.ends), cut.offsets[1:], _END))
         texts.append(np.repeat(np.arange(len(part)) + part.first_row, np.diff(cut.offsets) + 1))
-    word, text = np.concatenate(found), np.concatenate(texts)
-    context = np.concatenate([[_START], word[:-1]]).astype(np.uint64)[: len(word)]
-    context[1:][text[1:] != text[:-1]] = _START
-    return Tokens(word, words.mix(context) >> _WORD_BITS << _WORD_BITS | word >> np.uint64(CONTEXT_BITS), text)
+    text = np.concatenate(texts)
+    distinct, word = np.unique(np.concatenate(found), return_inverse=True)
+    before, word = np.where(np.diff(text, prepend=-1) > 0, word[0], word[:-1]), word[1:]
+    contexts, pairs, pair = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if paired:
+        # Mixing is one to one; it deals contexts out otherwise than words.
+        contexts = words.mix(distinct)
+        order = np.argsort(contexts)
+        place = np.empty(len(order), np.uint64)
+        place[order] = np.arange(len(order), dtype=np.uint64)
+        contexts = contexts[order]
+        pairs, pair = np.unique(place[before] << _HALF | word.astype(np.uint64), return_inverse=True)
+    return Tokens(distinct, word, contexts, pairs, pair, text)
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
@@ -76,21 +90,44 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
-_ASK = "chunk long, kind int, range int, keys binary, counts binary"
+def _packed_pairs(tokens: Tokens, pairs: np.ndarray) -> list[bytes]:
+    """Sorted pairs as hashes of their contexts, words of each, hashes of the distinct words, and each pair's among them."""
+    context = (pairs >> _HALF).astype(np.int64)
+    begins = np.flatnonzero(np.diff(context, prepend=-1))
+    word, at = np.unique(pairs & _LOW, return_inverse=True)
+    return [_packed(tokens.contexts[context[begins]]), _packed(np.diff([*begins, len(pairs)]).astype(np.uint32)), _packed(tokens.words[word.astype(np.int64)]), _packed(at.astype(np.uint32))]
+
+
+def _unpacked_pairs(packed: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct words of all lists, and each list's pairs of places among all contexts and those words."""
+    kinds = (np.uint64, np.uint32, np.uint64, np.uint32)
+    contexts, lengths, own, places = ([_unpacked(p[i], kind) for p in packed] for i, kind in enumerate(kinds))
+    context = np.unique(np.concatenate(contexts), return_inverse=True)[1].astype(np.uint64)
+    word, at = np.unique(np.concatenate(own), return_inverse=True)
+    context, at = (np.split(x, np.cumsum([len(y) for y in of])[:-1]) for x, of in ((context, contexts), (at.astype(np.uint64), own)))
+    return word, [np.repeat(c, n) << _HALF | w[i] for c, n, w, i in zip(context, lengths, at, places)]
+
+
+_ASK = "chunk long, kind int, range int, keys array<binary>, counts binary"
+
+
+def _limits(ranges: int) -> np.ndarray:
+    return np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
 
 def _ask(kind: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
     """A chunk's distinct pairs (kind 0) or words (kind 1) by range, with their number in training texts."""
-    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(chunk: pa.Table) -> pa.Table:
-        tokens, learn = _tokens(_column(chunk, "text")), np.asarray(_column(chunk, "learn"))
-        distinct, at = np.unique((tokens.pair, tokens.word)[kind], return_inverse=True)
+        tokens, learn = _tokens(_column(chunk, "text"), kind == 0), np.asarray(_column(chunk, "learn"))
+        distinct, at = ((tokens.pairs, tokens.pair), (tokens.words, tokens.word))[kind]
         counts = np.bincount(at, learn[tokens.text], len(distinct)).astype(np.uint32)
-        cuts = np.searchsorted(distinct, limits)
-        rows = [(chunk["chunk"][0].as_py(), kind, i, _packed(k), _packed(c)) for i, (k, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(k)]
+        cuts = np.searchsorted((tokens.contexts, tokens.words)[kind], _limits(ranges))
+        if kind == 0:
+            cuts = np.searchsorted(distinct, cuts.astype(np.uint64) << _HALF)
+        rows = [(chunk["chunk"][0].as_py(), kind, i, [_packed(k)] if kind else _packed_pairs(tokens, k), _packed(c)) for i, (k, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(k)]
         return pa.table(dict(zip(("chunk", "kind", "range", "keys", "counts"), map(list, zip(*rows)))),
-                        pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+                        pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("range", pa.int32()), ("keys", pa.list_(pa.binary())), ("counts", pa.binary())]))
 
     return ask
 
@@ -123,15 +160,15 @@ def seat(customers: np.ndarray, parent: np.ndarray, room: np.ndarray, discount:
     return tables, weight
 
 
-def restaurants(pairs: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def restaurants(pairs: np.ndarray, customers: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For sorted pairs of context and word: own part of the predictive probability, the part that
     goes to the parent, and the number of tables, all averaged over samples."""
-    random = np.random.default_rng(int(pairs[0] >> np.uint64(32)) if len(pairs) else 0)
-    begins = np.flatnonzero(np.diff(pairs >> _WORD_BITS, prepend=~(pairs[:1] >> _WORD_BITS)))
+    random = np.random.default_rng(seed)
+    begins = np.flatnonzero(np.diff((pairs >> _HALF).astype(np.int64), prepend=-1))
     length = np.diff([*begins, len(pairs)])
     total = np.add.reduceat(customers, begins)
     # Contexts are dealt out at random, so the words of this range stand for all.
-    _, word = np.unique(pairs << np.uint64(CONTEXT_BITS), return_inverse=True)
+    word = (pairs & _LOW).astype(np.int64)
     parent = (np.bincount(word, customers) + 0.5)[word] / (customers.sum() + 0.5 * (word.max() + 1))
     once, twice = (customers == 1).sum(), (customers == 2).sum()
     discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
@@ -150,11 +187,11 @@ def restaurants(pairs: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, n
     return own, np.repeat(up, length), mean
 
 
-_ANSWER = "chunk long, kind int, range int, keys binary, counts binary, tables binary, sums array<double>"
+_ANSWER = "chunk long, kind int, range int, keys array<binary>, counts binary, tables binary, sums array<double>"
 
 
 def _answers(rows: list[tuple]) -> pa.Table:
-    kinds = {"chunk": pa.int64(), "kind": pa.int32(), "range": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "tables": pa.binary(), "sums": pa.list_(pa.float64())}
+    kinds = {"chunk": pa.int64(), "kind": pa.int32(), "range": pa.int32(), "keys": pa.list_(pa.binary()), "counts": pa.binary(), "tables": pa.binary(), "sums": pa.list_(pa.float64())}
     return pa.table({name: pa.array([r[i] if i < len(r) else None for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
 
@@ -165,19 +202,17 @@ def _short(x: np.ndarray) -> bytes:
 
 def _serve(ranges: int) -> Callable[[pa.Table], pa.Table]:
     """Answers on pairs (kind 0: own part and parent's part) and, for the words' ranges, their tables (kind 2)."""
-    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def serve(asked: pa.Table) -> pa.Table:
-        keys = [_unpacked(k.as_py(), np.uint64) for k in asked["keys"]]
+        word, keys = _unpacked_pairs(asked["keys"].to_pylist())
         pairs, customers, at = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asked["counts"]])
-        own, up, tables = restaurants(pairs, customers)
+        own, up, tables = restaurants(pairs, customers, asked["range"][0].as_py())
         places = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
         place = asked["range"][0].as_py()
         rows = [(c.as_py(), 0, place, None, _short(own[p]), _short(up[p])) for c, p in zip(asked["chunk"], places)]
-        word, of = np.unique(pairs << np.uint64(CONTEXT_BITS), return_inverse=True)
-        sums = np.bincount(of, tables).astype(np.float32)
-        cuts = np.searchsorted(word, limits)
-        rows += [(None, 2, i, _packed(w), None, _packed(t)) for i, (w, t) in enumerate(zip(np.split(word, cuts), np.split(sums, cuts))) if len(w)]
+        sums = np.bincount((pairs & _LOW).astype(np.int64), tables, len(word)).astype(np.float32)
+        cuts = np.searchsorted(word, _limits(ranges))
+        rows += [(None, 2, i, [_packed(w)], None, _packed(t)) for i, (w, t) in enumerate(zip(np.split(word, cuts), np.split(sums, cuts))) if len(w)]
         return _answers(rows)
 
     return serve
@@ -187,16 +222,15 @@ def _count(asked: pa.Table) -> pa.Table:
     """Answers on words (kind 1: training count and tables) and this range's sums (kind 3)."""
     kinds = np.asarray(asked["kind"])
     asks, sent = asked.filter(pa.array(kinds == 1)), asked.filter(pa.array(kinds == 2))
-    keys = [_unpacked(k.as_py(), np.uint64) for k in asks["keys"]]
+    keys = [_unpacked(k, np.uint64) for k, in asks["keys"].to_pylist()]
     if not keys:
         return _answers([])
     word, counts, at = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asks["counts"]])
     tables = np.zeros(len(word))
     if len(sent):
-        known, sums, _ = _summed([_unpacked(k.as_py(), np.uint64) for k in sent["keys"]], [_unpacked(t.as_py(), np.float32) for t in sent["tables"]])
-        short = word >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS)
-        spot = np.minimum(np.searchsorted(known, short), len(known) - 1)
-        tables = np.where((known[spot] == short) & (counts > 0), sums[spot], 0)
+        known, sums, _ = _summed([_unpacked(k, np.uint64) for k, in sent["keys"].to_pylist()], [_unpacked(t.as_py(), np.float32) for t in sent["tables"]])
+        spot = np.minimum(np.searchsorted(known, word), len(known) - 1)
+        tables = np.where((known[spot] == word) & (counts > 0), sums[spot], 0)
     place = asked["range"][0].as_py()
     parts = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
     rows = [(c.as_py(), 1, place, None, _packed(counts[p].astype(np.uint32)), _packed(tables[p].astype(np.float32))) for c, p in zip(asks["chunk"], parts)]
@@ -215,9 +249,8 @@ def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         some = answers.filter(pa.array(kinds == kind))[name]
         return np.concatenate([_unpacked(x.as_py(), number) for x in some])[keys].astype(float)
 
-    pair, word = (np.unique(k, return_inverse=True)[1] for k in (tokens.pair, tokens.word))
-    own, up = of(0, "counts", np.float32, pair), of(0, "tables", np.float32, pair)
-    seen, shared = of(1, "counts", np.uint32, word), of(1, "tables", np.float32, word)
+    own, up = of(0, "counts", np.float32, tokens.pair), of(0, "tables", np.float32, tokens.pair)
+    seen, shared = of(1, "counts", np.uint32, tokens.word), of(1, "tables", np.float32, tokens.word)
     top = (np.maximum(shared - TOP_DISCOUNT, 0) + (TOP_STRENGTH + TOP_DISCOUNT * distinct) / (distinct + 1)) / (TOP_STRENGTH + tables)
 
     def by_text(x: np.ndarray) -> np.ndarray:

@@ -161,6 +161,15 @@ def test_language_model(docs, none):
     assert language_model.scored(none, learn).count() == 0
 
 
+def test_language_model_keeps_a_million_contexts_apart(spark):
+    """Contexts that were each seen once before one word say the same about it, however many there are."""
+    n = (1 << 20) + 100_000
+    text = F.concat(F.lit("c"), (F.col("id") % n).cast("string"), F.lit(" x"), (F.col("id") % n % 1000).cast("string"))
+    texts = spark.range(0, n, 1, 4).union(spark.range(n, n + 300_000, 1000, 1)).select(F.col("id").alias("doc_id"), text.alias("text"))
+    got = language_model.scored(texts, F.col("doc_id") < n).where("not learn").select("score").toPandas().score
+    assert len(got) == 300 and np.ptp(got) < 1e-3
+
+
 def test_fingerprints(docs, none):
     got = {r.doc_id: r for r in chunk_prints.fingerprint_stability(docs).collect()}
     texts = [t or "" for _, t, *_ in reversed(_rows())]
