@@ -3,20 +3,22 @@
 Every preceding word has a restaurant whose customers are the words that followed it in training. The
 first customer at a table sends one customer on to the parent restaurant, which all contexts share, so
 a word that follows many different words becomes likely after any word (Teh, "A Hierarchical Bayesian
-Language Model based on Pitman-Yor Processes"). Which customers share a table is sampled, and the
-predictive probabilities of several samples are averaged. The parent's base gives each known word, and
-one unknown word, the same chance.
+Language Model based on Pitman-Yor Processes"). Which customers share a table is sampled in sweeps, and
+the tables of several samples are averaged. Before each sweep the tables of all contexts are summed and
+seated in the shared restaurant, whose chances of each word go back to the contexts. The parent's base
+gives each known word, and one unknown word, the same chance.
 
 The work is dealt out by hash. Texts form chunks of a few megabytes. A chunk asks for its distinct
 word pairs and words; one task holds all restaurants of a range of contexts, or a range of words, and
 answers each chunk in the order it asked. So the model is never in one place, and a word that makes up
-a tenth of the corpus is sent once per chunk. Contexts and words are told apart by 64-bit hashes each.
+a tenth of the corpus is sent once per chunk. Contexts and words are told apart by 64-bit hashes each. Sweeps carry only the
+pairs seen more than once, since a single customer always has one table.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import words
-from earshot.llm.tables import in_small_batches, read
+from earshot.llm.tables import in_small_batches, read, stored
 
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
@@ -33,7 +35,7 @@ RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
 BURN_IN, SAMPLES = 2, 3
 #: Concentration of a context's restaurant and of the shared one.
 STRENGTH, TOP_STRENGTH = 1.0, 10.0
-#: Discount of the shared restaurant, where each word sits at one table.
+#: Discount of the shared restaurant.
 TOP_DISCOUNT = 0.5
 _HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _END, _START = np.uint64(0xE4D0FE4D0FE4D0F5), np.uint64(0x57A2757A2757A275)
@@ -82,7 +84,7 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 
 def _packed(x: np.ndarray) -> bytes:
     """Bytes of numbers, all first bytes first: sorted numbers then take little room."""
-    return zlib.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
+    return zlib.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T).tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -160,31 +162,156 @@ def seat(customers: np.ndarray, parent: np.ndarray, room: np.ndarray, discount:
     return tables, weight
 
 
-def restaurants(pairs: np.ndarray, customers: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted pairs of context and word: own part of the predictive probability, the part that
-    goes to the parent, and the number of tables, all averaged over samples."""
-    random = np.random.default_rng(seed)
-    begins = np.flatnonzero(np.diff((pairs >> _HALF).astype(np.int64), prepend=-1))
-    length = np.diff([*begins, len(pairs)])
-    total = np.add.reduceat(customers, begins)
-    # Contexts are dealt out at random, so the words of this range stand for all.
-    word = (pairs & _LOW).astype(np.int64)
-    parent = (np.bincount(word, customers) + 0.5)[word] / (customers.sum() + 0.5 * (word.max() + 1))
-    once, twice = (customers == 1).sum(), (customers == 2).sum()
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
-    tables, weight = np.minimum(customers, 1.0), np.full(len(pairs), np.inf)
-    own, up, mean = np.zeros(len(pairs)), np.zeros(len(begins)), np.zeros(len(pairs))
-    for sweep in range(BURN_IN + SAMPLES):
-        room = np.repeat(STRENGTH + discount * np.add.reduceat(tables, begins), length)
-        drawn, drawn_weight = seat(customers, parent, room, discount, random)
-        # Accept a dish's new seating by how likely it makes the customers' choice of that dish.
-        take = ~(np.log(random.random(len(pairs))) > drawn_weight - weight) | np.isinf(weight)
-        tables, weight = np.where(take, drawn, tables), np.where(take, drawn_weight, weight)
-        if sweep >= BURN_IN:
-            own += (customers - discount * tables) / np.repeat(STRENGTH + total, length) / SAMPLES
-            up += (STRENGTH + discount * np.add.reduceat(tables, begins)) / (STRENGTH + total) / SAMPLES
-            mean += tables / SAMPLES
-    return own, np.repeat(up, length), mean
+def shared_tables(customers: np.ndarray, model: Seating, random: np.random.Generator, samples: int = 1) -> np.ndarray:
+    """Tables of each word in the shared restaurant, averaged over samples."""
+    parent, room = np.full(len(customers), 1 / (model.words + 1)), np.full(len(customers), TOP_STRENGTH + TOP_DISCOUNT * model.shared)
+    tables, weight, mean = np.minimum(customers, 1.0), np.full(len(customers), np.inf), np.zeros(len(customers))
+    for sweep in range(BURN_IN + samples):
+        tables, weight = _accepted(tables, weight, *seat(customers, parent, room, TOP_DISCOUNT, random), random)
+        mean += tables / samples * (sweep >= BURN_IN)
+    return mean
+
+
+def _accepted(tables: np.ndarray, weight: np.ndarray, drawn: np.ndarray, drawn_weight: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Accept a dish's new seating by how likely it makes the customers' choice of that dish."""
+    take = np.isinf(weight) | ~(np.log(random.random(len(tables))) > drawn_weight - weight)
+    return np.where(take, drawn, tables), np.where(take, drawn_weight, weight)
+
+
+@dataclass(frozen=True)
+class Seating:
+    """Corpus-wide numbers: discount of the contexts, distinct words, and all tables of contexts and of the shared restaurant."""
+
+    discount: float
+    words: float
+    tables: float
+    shared: float
+
+
+#: Rows of the sweeps. To a range of contexts: its pairs (kind 0), chances of its words (3), its tables (4);
+#: to a range of words: tables in the range ``at`` of contexts (1), tables of single customers (2).
+_SEATS = "kind int, range int, at int, parts array<binary>, sums array<double>"
+
+
+def _seats(rows: list[tuple]) -> pa.Table:
+    kinds = {"kind": pa.int32(), "range": pa.int32(), "at": pa.int32(), "parts": pa.list_(pa.binary()), "sums": pa.list_(pa.float64())}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def _by_range(kind: int, at: int, word: np.ndarray, tables: np.ndarray, ranges: int) -> list[tuple]:
+    cuts = np.searchsorted(word, _limits(ranges))
+    return [(kind, i, at, [_packed(w), _packed(t.astype(np.uint32))], None) for i, (w, t) in enumerate(zip(np.split(word, cuts), np.split(tables, cuts))) if len(w)]
+
+
+def _of_kind(rows: pa.Table, kind: int) -> pa.Table:
+    return rows.filter(pa.array(np.asarray(rows["kind"]) == kind)).sort_by("at")
+
+
+def _learnt(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of training texts with their number, by range of contexts."""
+    ask = _ask(0, ranges)
+
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) > CHUNK_BYTES:
+                yield from ask(pa.Table.from_batches(held)).to_batches()
+                held = []
+        if sum(map(len, held)):
+            yield from ask(pa.Table.from_batches(held)).to_batches()
+
+    return learnt
+
+
+def _open(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """A range's pairs with several customers, each at one table, and the tables of its single customers."""
+
+    def open_(asked: pa.Table) -> pa.Table:
+        place = asked["range"][0].as_py()
+        word, keys = _unpacked_pairs(asked["keys"].to_pylist())
+        pairs, customers, _ = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asked["counts"]])
+        context, of = (pairs >> _HALF).astype(np.int64), (pairs & _LOW).astype(np.int64)
+        single, many = customers == 1, customers > 1
+        used, context_at = np.unique(context[many], return_inverse=True)
+        own, word_at = np.unique(of[many], return_inverse=True)
+        alone = np.bincount(context, single)[used]
+        parts = [_packed(word[own]), *(_packed(x.astype(np.uint32)) for x in (word_at, context_at, customers[many], alone))]
+        return _seats([(0, place, 0, parts, [single.sum(), (customers == 2).sum(), len(pairs)]),
+                       *_by_range(1, place, word[own], np.bincount(word_at, minlength=len(own)), ranges),
+                       *_by_range(2, place, word, np.bincount(of, single, len(word)), ranges)])
+
+    return open_
+
+
+def _known(rows: pa.Table) -> pa.Table:
+    """All words of a range with the tables of their single customers, and the number of words."""
+    parts = rows["parts"].to_pylist()
+    word, tables, _ = _summed([_unpacked(w, np.uint64) for w, _ in parts], [_unpacked(t, np.uint32) for _, t in parts])
+    return _seats([(2, rows["range"][0].as_py(), 0, [_packed(word), _packed(tables.astype(np.uint32))], [len(word)])])
+
+
+def _share(sweep: int, model: Seating) -> Callable[[pa.Table], pa.Table]:
+    """Seat a range of words in the shared restaurant, and tell each range of contexts the chances of its words."""
+
+    def share(rows: pa.Table) -> pa.Table:
+        place, asks = rows["range"][0].as_py(), _of_kind(rows, 1)
+        word, customers = (_unpacked(x, kind) for x, kind in zip(_of_kind(rows, 2)["parts"][0].as_py(), (np.uint64, np.uint32)))
+        spots = [np.searchsorted(word, _unpacked(w, np.uint64)) for w, _ in asks["parts"].to_pylist()]
+        customers = customers.astype(float)
+        for spot, (_, tables) in zip(spots, asks["parts"].to_pylist()):
+            customers[spot] += _unpacked(tables, np.uint32)
+        tables = shared_tables(customers, model, np.random.default_rng([1, sweep, place]))
+        chance = (customers - TOP_DISCOUNT * tables + (TOP_STRENGTH + TOP_DISCOUNT * model.shared) / (model.words + 1)) / (TOP_STRENGTH + model.tables)
+        return _seats([(3, place, -1, [], [tables.sum()]), *((3, at.as_py(), place, [_short(chance[spot])], None) for at, spot in zip(asks["at"], spots))])
+
+    return share
+
+
+def _sweep(sweep: int, model: Seating, ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Seat the customers of a range of contexts anew."""
+
+    def seated(rows: pa.Table) -> pa.Table:
+        place, chances, pairs, before = rows["range"][0].as_py(), _of_kind(rows, 3), _of_kind(rows, 0), _of_kind(rows, 4)
+        shared = sum(x[0] for x in chances["sums"].to_pylist() if x)
+        if not len(pairs):
+            return _seats([(4, place, 0, None, [0.0, shared])])
+        packed = pairs["parts"][0].as_py()
+        word, (at, context, customers, alone) = _unpacked(packed[0], np.uint64), (_unpacked(x, np.uint32).astype(np.int64) for x in packed[1:])
+        parent = np.concatenate([np.zeros(0, np.float32), *(_unpacked(p[0], np.float32) for p in chances["parts"].to_pylist() if p)])[at].astype(float)
+        tables, weight, total = np.ones(len(at)), np.full(len(at), np.inf), np.zeros(len(at))
+        if len(before):
+            tables, weight, total = (_unpacked(x, np.uint32).astype(float) for x in before["parts"][0].as_py())
+            weight /= 256
+        random = np.random.default_rng([0, sweep, place])
+        room = (STRENGTH + model.discount * (alone + np.bincount(context, tables, len(alone))))[context]
+        tables, weight = _accepted(tables, weight, *seat(customers, parent, room, model.discount, random), random)
+        total += tables * (sweep >= BURN_IN)
+        # Weights are sums of logarithms of numbers near or above one; 1/256 is exact enough to compare them.
+        parts = [_packed(x.astype(np.uint32)) for x in (tables, np.maximum(np.rint(weight * 256), 0), total)]
+        return _seats([(4, place, 0, parts, [tables.sum(), shared]), *_by_range(1, place, word, np.bincount(at, tables, len(word)), ranges)])
+
+    return seated
+
+
+def _sampled(texts: DataFrame, ranges: int) -> tuple[DataFrame, Seating]:
+    """Tables of all pairs with several customers, summed over the samples, by range of contexts."""
+
+    def sums(rows: DataFrame, n: int) -> list[float]:
+        return [x or 0.0 for x in rows.agg(*(F.sum(F.col("sums")[i]) for i in range(n))).first()]
+
+    opened = stored(texts.mapInArrow(_learnt(ranges), _ASK).groupBy("range").applyInArrow(_open(ranges), _SEATS))
+    pairs, state = opened.where("kind = 0"), opened.where("kind in (1, 4)")
+    known = stored(opened.where("kind = 2").groupBy("range").applyInArrow(_known, _SEATS))
+    (once, twice, n_pairs), (n_words,) = sums(pairs, 3), sums(known, 1)
+    discount, single = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95)), once
+    model = Seating(discount, n_words, n_pairs, n_words)
+    for sweep in range(BURN_IN + SAMPLES if n_words else 0):
+        chances = known.union(state.where("kind = 1")).groupBy("range").applyInArrow(_share(sweep, model), _SEATS)
+        state = stored(pairs.union(state.where("kind = 4")).union(chances).groupBy("range").applyInArrow(_sweep(sweep, model, ranges), _SEATS))
+        tables, shared = sums(state.where("kind = 4"), 2)
+        model = Seating(discount, n_words, single + tables, shared)
+    return state.where("kind = 4 and parts is not null"), model
 
 
 _ANSWER = "chunk long, kind int, range int, keys array<binary>, counts binary, tables binary, sums array<double>"
@@ -200,13 +327,20 @@ def _short(x: np.ndarray) -> bytes:
     return _packed((x.astype(np.float32).view(np.uint32) + np.uint32(1 << 9) & np.uint32(0xFFFFFC00)).view(np.float32))
 
 
-def _serve(ranges: int) -> Callable[[pa.Table], pa.Table]:
+def _serve(ranges: int, model: Seating) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Answers on pairs (kind 0: own part and parent's part) and, for the words' ranges, their tables (kind 2)."""
 
-    def serve(asked: pa.Table) -> pa.Table:
+    def serve(asked: pa.Table, seats: pa.Table) -> pa.Table:
+        if not len(asked):
+            return _answers([])
         word, keys = _unpacked_pairs(asked["keys"].to_pylist())
         pairs, customers, at = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asked["counts"]])
-        own, up, tables = restaurants(pairs, customers, asked["range"][0].as_py())
+        tables, context = np.minimum(customers, 1.0), (pairs >> _HALF).astype(np.int64)
+        if len(seats):
+            tables[customers > 1] = _unpacked(seats["parts"][0].as_py()[2], np.uint32) / SAMPLES
+        total = STRENGTH + np.bincount(context, customers)
+        own = (customers - model.discount * tables) / total[context]
+        up = ((STRENGTH + model.discount * np.bincount(context, tables)) / total)[context]
         places = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
         place = asked["range"][0].as_py()
         rows = [(c.as_py(), 0, place, None, _short(own[p]), _short(up[p])) for c, p in zip(asked["chunk"], places)]
@@ -218,23 +352,28 @@ def _serve(ranges: int) -> Callable[[pa.Table], pa.Table]:
     return serve
 
 
-def _count(asked: pa.Table) -> pa.Table:
-    """Answers on words (kind 1: training count and tables) and this range's sums (kind 3)."""
-    kinds = np.asarray(asked["kind"])
-    asks, sent = asked.filter(pa.array(kinds == 1)), asked.filter(pa.array(kinds == 2))
-    keys = [_unpacked(k, np.uint64) for k, in asks["keys"].to_pylist()]
-    if not keys:
-        return _answers([])
-    word, counts, at = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asks["counts"]])
-    tables = np.zeros(len(word))
-    if len(sent):
-        known, sums, _ = _summed([_unpacked(k, np.uint64) for k, in sent["keys"].to_pylist()], [_unpacked(t.as_py(), np.float32) for t in sent["tables"]])
-        spot = np.minimum(np.searchsorted(known, word), len(known) - 1)
-        tables = np.where((known[spot] == word) & (counts > 0), sums[spot], 0)
-    place = asked["range"][0].as_py()
-    parts = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
-    rows = [(c.as_py(), 1, place, None, _packed(counts[p].astype(np.uint32)), _packed(tables[p].astype(np.float32))) for c, p in zip(asks["chunk"], parts)]
-    return _answers([*rows, (None, 3, place, None, None, None, [counts.sum(), (counts > 0).sum(), tables.sum()])])
+def _count(model: Seating) -> Callable[[pa.Table], pa.Table]:
+    """Answers on words (kind 1: training count, and tables of contexts less the shared restaurant's discount) and this range's sums (kind 3)."""
+
+    def count(asked: pa.Table) -> pa.Table:
+        kinds = np.asarray(asked["kind"])
+        asks, sent = asked.filter(pa.array(kinds == 1)), asked.filter(pa.array(kinds == 2))
+        keys = [_unpacked(k, np.uint64) for k, in asks["keys"].to_pylist()]
+        if not keys:
+            return _answers([])
+        word, counts, at = _summed(keys, [_unpacked(c.as_py(), np.uint32) for c in asks["counts"]])
+        tables = np.zeros(len(word))
+        if len(sent):
+            known, sums, _ = _summed([_unpacked(k, np.uint64) for k, in sent["keys"].to_pylist()], [_unpacked(t.as_py(), np.float32) for t in sent["tables"]])
+            spot = np.minimum(np.searchsorted(known, word), len(known) - 1)
+            tables = np.where((known[spot] == word) & (counts > 0), sums[spot], 0)
+        place = asked["range"][0].as_py()
+        shared = shared_tables(np.rint(tables), model, np.random.default_rng([2, place]), SAMPLES)
+        parts = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+        rows = [(c.as_py(), 1, place, None, _packed(counts[p].astype(np.uint32)), _packed((tables - TOP_DISCOUNT * shared)[p].astype(np.float32))) for c, p in zip(asks["chunk"], parts)]
+        return _answers([*rows, (None, 3, place, None, None, None, [counts.sum(), (counts > 0).sum(), tables.sum(), shared.sum()])])
+
+    return count
 
 
 def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -243,7 +382,7 @@ def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table({n: pa.array([], t) for n, t in zip(_SCORES, (chunk.schema.field("id").type, pa.bool_(), *(pa.int64(),) * 3, *(pa.float64(),) * 2))})
     tokens, answers = _tokens(_column(chunk, "text")), answers.sort_by("range")
     kinds = np.asarray(answers["kind"])
-    n, distinct, tables = answers["sums"][0].as_py()
+    n, distinct, tables, shared_total = answers["sums"][0].as_py()
 
     def of(kind: int, name: str, number: type, keys: np.ndarray) -> np.ndarray:
         some = answers.filter(pa.array(kinds == kind))[name]
@@ -251,7 +390,7 @@ def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
 
     own, up = of(0, "counts", np.float32, tokens.pair), of(0, "tables", np.float32, tokens.pair)
     seen, shared = of(1, "counts", np.uint32, tokens.word), of(1, "tables", np.float32, tokens.word)
-    top = (np.maximum(shared - TOP_DISCOUNT, 0) + (TOP_STRENGTH + TOP_DISCOUNT * distinct) / (distinct + 1)) / (TOP_STRENGTH + tables)
+    top = (shared + (TOP_STRENGTH + TOP_DISCOUNT * shared_total) / (distinct + 1)) / (TOP_STRENGTH + tables)
 
     def by_text(x: np.ndarray) -> np.ndarray:
         return np.bincount(tokens.text, x, len(chunk))
@@ -278,12 +417,13 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, ranges = size // CHUNK_BYTES + 1, min(MAX_RANGES, size // RANGE_BYTES + 4)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
+    seats, model = _sampled(dealt.where("learn").select("chunk", "learn", "text"), ranges)
     # One plan, so that the texts, the asked pairs and the tables are shuffled once and read again.
     texts = dealt.groupBy("chunk")
-    served = texts.applyInArrow(_ask(0, ranges), _ASK).groupBy("range").applyInArrow(_serve(ranges), _ANSWER)
+    served = texts.applyInArrow(_ask(0, ranges), _ASK).groupBy("range").cogroup(seats.groupBy("range")).applyInArrow(_serve(ranges, model), _ANSWER)
     words_asked = texts.applyInArrow(_ask(1, ranges), _ASK).selectExpr("*", "cast(null as binary) tables", "cast(null as array<double>) sums")
-    counted = words_asked.union(served.where("kind = 2")).groupBy("range").applyInArrow(_count, _ANSWER)
-    sums = counted.where("kind = 3").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(3))).alias("sums"))
+    counted = words_asked.union(served.where("kind = 2")).groupBy("range").applyInArrow(_count(model), _ANSWER)
+    sums = counted.where("kind = 3").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(4))).alias("sums"))
     answers = served.where("kind = 0").union(counted.where("kind = 1")).withColumn("sums", sums.scalar())
     shape = f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts.cogroup(answers.groupBy("chunk")).applyInArrow(_score, shape).withColumnRenamed("id", id_col)

@@ -170,6 +170,28 @@ def test_language_model_keeps_a_million_contexts_apart(spark):
     assert len(got) == 300 and np.ptp(got) < 1e-3
 
 
+def test_language_model_has_one_discount_for_all_ranges(spark, monkeypatch):
+    """Contexts seen once before the same word say the same about it, whatever other contexts share their range."""
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 100)
+    texts = [*(f"once{i} x" for i in range(200)), *(f"twice{i // 2} x" for i in range(200)), *(f"once{i} x" for i in range(200))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = language_model.scored(frame, F.col("doc_id") < 400).where("not learn").select("score").toPandas().score
+    assert len(got) == 200 and np.ptp(got) < 1e-3
+
+
+def test_language_model_shares_tables_of_all_ranges():
+    """Every range of contexts hears the same chance of a word, from the tables that all of them have."""
+    word = np.array([5, 9], np.uint64)
+    model = language_model.Seating(discount=0.5, words=2, tables=3000, shared=2)
+    rows = [(2, 0, 0, [language_model._packed(word), language_model._packed(np.array([300, 0], np.uint32))], [2.0])]
+    for at, tables in enumerate(([500, 1000], [700, 500])):
+        rows += language_model._by_range(1, at, word, np.array(tables), 1)
+    got = language_model._share(0, model)(language_model._seats(rows)).to_pylist()
+    told = [language_model._unpacked(r["parts"][0], np.float32) for r in got if r["parts"]]
+    assert len(told) == 2 and (told[0] == told[1]).all()
+    assert told[0] == pytest.approx([0.5, 0.5], abs=0.02)
+
+
 def test_fingerprints(docs, none):
     got = {r.doc_id: r for r in chunk_prints.fingerprint_stability(docs).collect()}
     texts = [t or "" for _, t, *_ in reversed(_rows())]
