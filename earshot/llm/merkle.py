@@ -75,18 +75,19 @@ def _tops(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _with_paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """The lowest level with each node's ``path``: its siblings level by level, then the path of its group in ``tops``.
+def _with_paths(levels: list[DataFrame], tops: DataFrame | None = None) -> DataFrame:
+    """The lowest level with each node's ``path``: its siblings level by level, then the path of its group in ``tops``, if given.
 
     Other columns of ``tops`` come along.
     """
-    more = [c for c in tops.columns if c not in ("group", "path")]
+    more = [c for c in tops.columns if c not in ("group", "path")] if tops is not None else []
     slot = F.col("pos") % FANOUT
     beside = F.struct(F.concat_ws("", *(F.when(slot > k, F.col(f"of_{c}")) for k, c in enumerate(_SLOTS))).alias("left"),
                       F.concat_ws("", *(F.when(slot < k, F.col(f"of_{c}")) for k, c in enumerate(_SLOTS))).alias("right"))
     above = None
     for level in reversed(levels):
-        here = level.where("n = 1").join(tops, "group")
+        here = level.where("n = 1")
+        here = here.join(tops, "group") if tops is not None else here.withColumn("path", F.array().cast(_PATH))
         if above is not None:
             parents = above.select("group", F.col("pos").alias("parent"), *(F.col(c).alias(f"of_{c}") for c in _SLOTS), F.col("path").alias("upper"), *more)
             below = level.where("n > 1").withColumn("parent", F.expr(f"pos div {FANOUT}")).join(parents, ["group", "parent"])
@@ -114,7 +115,6 @@ def manifest(rows: DataFrame, columns: Sequence[str], id_col: str, group_col: st
     levels = _levels(_numbered(leaves, ["id", "digest"]))
     subroots = _levels(_numbered(_tops(levels).select(F.lit("").alias("group"), F.col("group").alias("of"), "digest"), ["of"]))
     root = _tops(subroots).first()
-    whole = subroots[0].sparkSession.range(1).select(F.lit("").alias("group"), F.array().cast(_PATH).alias("path"))
-    tops = stored(_with_paths(subroots, whole).select(F.col("of").alias("group"), F.col("digest").alias("subroot"), "path"))
+    tops = stored(_with_paths(subroots).select(F.col("of").alias("group"), F.col("digest").alias("subroot"), "path"))
     return _with_paths(levels, tops).select("id", F.expr("if(group = '', null, substring(group, 2))").alias("group"), F.col("digest").alias("leaf"), "received_leaf", "subroot",
                                             F.lit(root["digest"] if root else None).cast("string").alias("root"), "path")
