@@ -3,8 +3,8 @@
     python -m earshot JOB SOURCE_DIR [--output PATH] [--show N]
     python -m earshot top_episodes_past_7_days SOURCE_DIR --analysis-date 2024-05-01 --days 7
 
-Without --output the first rows are printed. The quality run exits non-zero when a check fails,
-unless ``--allow-failures`` is given.
+Without --output the first rows are printed. The quality run prints or writes all its results, then exits
+non-zero when a check fails, unless ``--allow-failures`` is given.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ import argparse
 import datetime as dt
 import inspect
 import sys
+import warnings
 
 from pyspark.sql import SparkSession
 
 from earshot.config import Clock
+from earshot.operators.quality import QualityCheckFailed
 from earshot.plans import jobs
 
 
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"earshot-{args.job}").getOrCreate()
-    kwargs = {"fail_on_error": not args.allow_failures, "relation": args.relation, "days": args.days}
+    kwargs = {"relation": args.relation, "days": args.days}
     if args.analysis_date:
         midnight = dt.datetime.combine(args.analysis_date, dt.time()) + dt.timedelta(days=1)
         kwargs["clock"] = Clock(args.analysis_date, args.analysis_date, midnight)
@@ -53,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"{args.job} takes no --{option.replace('_', '-')}")
     kwargs = {name: value for name, value in kwargs.items() if name in known and value is not None}
     try:
-        result = names[args.job](spark, args.source_dir, **kwargs)
+        with warnings.catch_warnings(record=True) as said:
+            warnings.simplefilter("always", QualityCheckFailed)
+            result = names[args.job](spark, args.source_dir, **kwargs)
     except Exception as exc:  # report the failure and signal it through the exit code
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1
@@ -61,7 +65,10 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    for warning in said:
+        print(warning.message, file=sys.stderr)
+    failed = any(issubclass(warning.category, QualityCheckFailed) for warning in said)
+    return int(failed and not args.allow_failures)
 
 
 if __name__ == "__main__":

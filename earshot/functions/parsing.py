@@ -6,6 +6,8 @@ is evaluated per row without Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), instant)
 
 
+def utc_instant(moment: dt.datetime) -> Column:
+    """A naive date and time as the instant it names in UTC, whatever time zone the session or the machine has."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f") + "Z").cast("timestamp")
+
+
 def parse_duration(text: Column) -> Column:
     """Duration text -> INT seconds.
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.parsing import utc_date
+from earshot.functions.parsing import utc_date, utc_instant
 from earshot.functions.rounding import round_ratio
 
 RAW_EVENT_COLUMNS = ("event_type", "user_id", "episode_id", "timestamp", "duration")
@@ -155,7 +155,7 @@ IMPLAUSIBLE_RATE_MESSAGE = "Invalid listen-through rate"
 
 def future_events(stg_events: DataFrame, now: dt.datetime) -> DataFrame:
     """Staged events stamped after the run clock."""
-    return stg_events.filter(F.col("event_timestamp") > _instant(now)).select(
+    return stg_events.filter(F.col("event_timestamp") > utc_instant(now)).select(
         F.lit(FUTURE_EVENT_MESSAGE).alias("error_message"), "user_id", "episode_id", "event_timestamp"
     )
 
@@ -171,15 +171,10 @@ def implausible_listen_rates(fact: DataFrame, limit: float = 50.0) -> DataFrame:
     )
 
 
-def _instant(now: dt.datetime) -> Column:
-    """A naive UTC datetime as a TIMESTAMP literal, independent of the session time zone."""
-    return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f") + "Z").cast("timestamp")
-
-
 def source_freshness(stg_events: DataFrame, now: dt.datetime, max_age: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Latest plausible event time, its age at ``now``, a stale flag and the count of future events."""
     ts = F.col("event_timestamp")
-    now_ts = _instant(now)
+    now_ts = utc_instant(now)
     agg = stg_events.agg(
         F.max(F.when(ts <= now_ts, ts)).alias("latest_event_timestamp"),
         F.count_if(ts > now_ts).alias("events_after_now"),

@@ -21,7 +21,8 @@ Check kinds:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import warnings
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.config import EVENT_TYPES
+from earshot.functions.parsing import utc_instant
 
 PASS, FAIL, WARN = "pass", "fail", "warn"
 
@@ -42,14 +44,16 @@ class Check:
 
     @property
     def name(self) -> str:
-        return f"{self.kind}:{self.column}" if self.kind != "no_future_events" else self.kind
+        return f"{self.kind}:{self.column}" if self.kind not in ("no_future_events", "rows") else self.kind
 
 
-def _instant(now: dt.datetime) -> Column:
-    return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f") + "Z").cast("timestamp")
+#: Not a check: counts all rows, beside the checks of a relation.
+ROWS = Check("rows", "")
 
 
 def _row_violation(check: Check, now: dt.datetime | None) -> Column | None:
+    if check == ROWS:
+        return F.lit(True)
     c = F.col(check.column)
     if check.kind == "not_null":
         return c.isNull()
@@ -60,7 +64,7 @@ def _row_violation(check: Check, now: dt.datetime | None) -> Column | None:
     if check.kind == "at_most_50":
         return c > 50
     if check.kind == "no_future_events":
-        return c > _instant(now)
+        return c > utc_instant(now)
     return None
 
 
@@ -111,7 +115,11 @@ def evaluate(
         else:
             raise ValueError(f"unknown check kind {check.kind}")
         parts.append(failures.select(F.inline(F.array(_result(relation, check, F.col("x"))))))
-    results = reduce(DataFrame.unionByName, parts)
+    return graded(reduce(DataFrame.unionByName, parts), checks)
+
+
+def graded(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Failure counts with their status."""
     warn_from = {c.name: c.warn_from for c in checks if c.warn_from is not None}
     status = F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.lit(FAIL))
     for name, threshold in warn_from.items():
@@ -172,33 +180,43 @@ FACT_CHECKS = (
 )
 
 
+CHECKS = {
+    "stg_events": STG_EVENTS_CHECKS,
+    "stg_users": STG_USERS_CHECKS,
+    "stg_episodes": STG_EPISODES_CHECKS,
+    "int_events_enriched": ENRICHED_CHECKS,
+    "int_session_metrics": SESSION_CHECKS,
+    "dim_users": DIM_USERS_CHECKS,
+    "dim_episodes": DIM_EPISODES_CHECKS,
+    "fact_listening_sessions": FACT_CHECKS,
+}
+
+
+def counts(relation: str, df: DataFrame, now: dt.datetime | None = None, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """``relation, check_name, failures`` of a relation's declared checks, and its row count under the name ``rows``."""
+    return evaluate(relation, df, (*CHECKS.get(relation, ()), ROWS), now, parents).drop("status")
+
+
+def check(relation: str, relations: Mapping[str, DataFrame], now: dt.datetime | None = None) -> DataFrame:
+    """The graded checks of one of several relations given by name; the fact is compared with both dimensions."""
+    parents = {"user_id": relations["dim_users"], "episode_id": relations["dim_episodes"]} if relation == "fact_listening_sessions" else None
+    return evaluate(relation, relations[relation], CHECKS[relation], now, parents)
+
+
+def _checked(relations: Mapping[str, DataFrame], now: dt.datetime | None = None) -> DataFrame:
+    return reduce(DataFrame.unionByName, (check(name, relations, now) for name in relations))
+
+
 def staging_checks(stg_events: DataFrame, stg_users: DataFrame, stg_episodes: DataFrame, now: dt.datetime) -> DataFrame:
-    return (
-        evaluate("stg_events", stg_events, STG_EVENTS_CHECKS, now)
-        .unionByName(evaluate("stg_users", stg_users, STG_USERS_CHECKS))
-        .unionByName(evaluate("stg_episodes", stg_episodes, STG_EPISODES_CHECKS))
-    )
+    return _checked({"stg_events": stg_events, "stg_users": stg_users, "stg_episodes": stg_episodes}, now)
 
 
 def intermediate_checks(events_enriched: DataFrame, session_metrics: DataFrame) -> DataFrame:
-    return evaluate("int_events_enriched", events_enriched, ENRICHED_CHECKS).unionByName(
-        evaluate("int_session_metrics", session_metrics, SESSION_CHECKS)
-    )
+    return _checked({"int_events_enriched": events_enriched, "int_session_metrics": session_metrics})
 
 
 def mart_checks(dim_users: DataFrame, dim_episodes: DataFrame, fact: DataFrame) -> DataFrame:
-    return (
-        evaluate("dim_users", dim_users, DIM_USERS_CHECKS)
-        .unionByName(evaluate("dim_episodes", dim_episodes, DIM_EPISODES_CHECKS))
-        .unionByName(
-            evaluate(
-                "fact_listening_sessions",
-                fact,
-                FACT_CHECKS,
-                parents={"user_id": dim_users, "episode_id": dim_episodes},
-            )
-        )
-    )
+    return _checked({"dim_users": dim_users, "dim_episodes": dim_episodes, "fact_listening_sessions": fact})
 
 
 # --- Violation rows of single checks ----------------------------------------------------------
@@ -240,13 +258,13 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
     return child.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
 
 
-class QualityCheckFailed(RuntimeError):
-    """Raised when a quality run has at least one failing check."""
+class QualityCheckFailed(UserWarning):
+    """A quality run had at least one failing check."""
 
 
-def assert_passing(results: DataFrame) -> None:
-    """Fail the run when any check failed ('warn' does not fail it). Reads only failing rows."""
+def warn_of_failures(results: DataFrame) -> None:
+    """Tell the caller which checks failed ('warn' is no failure). Callers who want an error turn the warning into one."""
     failing = results.filter(F.col("status") == FAIL).select("relation", "check_name", "failures").collect()
     if failing:
         listed = ", ".join(f"{r.relation}.{r.check_name}={r.failures}" for r in failing)
-        raise QualityCheckFailed(f"{len(failing)} failing checks: {listed}")
+        warnings.warn(f"{len(failing)} failing checks: {listed}", QualityCheckFailed, stacklevel=3)

@@ -98,6 +98,35 @@ def top_episodes(
     )
 
 
+def episode_chart_history(fact: DataFrame, dim_episodes: DataFrame, last_date: dt.date, charts: int = 17, days: int = 7, k: int = 10) -> DataFrame:
+    """The charts of :func:`top_episodes` for ``charts`` dates a week apart, the last one ``last_date``.
+
+    Every completed session is dealt to the charts whose window holds its date, so one pass over the fact makes
+    them all. An entry is an episode with its title and podcast. ``previous_rank`` is its place a week earlier,
+    ``weeks_on_chart`` the number of charts it was on so far.
+    """
+    first_date = last_date - dt.timedelta(days=7 * (charts - 1))
+    entry = ("episode_id", "episode_title", "podcast_id")
+    completed = fact.filter((F.col("completed_episode") == 1) & F.col("session_date").between(F.lit(first_date - dt.timedelta(days=days)), F.lit(last_date)))
+    # Charts are numbered from the first; the window of chart n holds the dates from 7n - days to 7n.
+    day = F.datediff("session_date", F.lit(first_date))
+    held_by = F.sequence(F.greatest(F.ceil(day / 7), F.lit(0)).cast("int"), F.least(F.floor((day + days) / 7), F.lit(charts - 1)).cast("int"))
+    counts = completed.select("episode_id", F.explode(F.when(day <= 7 * (charts - 1), held_by)).alias("chart")).groupBy("chart", "episode_id").agg(F.count(F.lit(1)).alias("sessions"))
+    versions = dim_episodes.groupBy("episode_id", F.col("title").alias("episode_title"), "podcast_id").agg(F.count(F.lit(1)).alias("copies"))
+    place = Window.partitionBy("chart").orderBy(F.desc("total_completions"), *_asc(*entry))
+    ranked = (counts.join(versions, "episode_id").withColumn("total_completions", F.col("sessions") * F.col("copies"))
+              .withColumn("chart_rank", F.row_number().over(place)).filter(F.col("chart_rank") <= k))
+    so_far = Window.partitionBy(*entry).orderBy("chart")
+    return ranked.select(
+        F.date_add(F.lit(first_date), (F.col("chart") * 7).cast("int")).alias("analysis_date"),
+        "chart_rank",
+        *entry,
+        "total_completions",
+        F.max("chart_rank").over(so_far.rangeBetween(-1, -1)).alias("previous_rank"),
+        F.count(F.lit(1)).over(so_far).alias("weeks_on_chart"),
+    )
+
+
 def listen_through_rate_by_country(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Sessions, users, episodes, minutes, mean session rate and overall ratio per country."""
     joined = _with_user(fact, dim_users, "country")

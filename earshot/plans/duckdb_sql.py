@@ -643,3 +643,96 @@ UNION ALL SELECT 'dim_episodes', count(*) FROM dim_episodes
 UNION ALL SELECT 'fact_listening_sessions', count(*) FROM fact
 UNION ALL SELECT 'mart_daily_user_activity', count(*) FROM daily
 """)
+
+_COMPLETIONS = f"""completions AS (
+  SELECT DISTINCT user_id, episode_id FROM stg_events
+  WHERE event_type = 'complete' AND trim(user_id, {_EDGE}) <> '' AND episode_id IN (SELECT episode_id FROM stg_episodes))"""
+
+_RELATED = """audience AS (SELECT episode_id, count(*) AS n FROM completions GROUP BY episode_id),
+shared AS (
+  SELECT a.episode_id, b.episode_id AS related_episode_id, count(*) AS shared_listeners
+  FROM completions a JOIN completions b ON a.user_id = b.user_id AND a.episode_id <> b.episode_id
+  GROUP BY ALL HAVING count(*) >= 2),
+alike AS (
+  SELECT s.*, s.shared_listeners::DOUBLE / (a.n + b.n - s.shared_listeners) AS similarity
+  FROM shared s JOIN audience a ON s.episode_id = a.episode_id JOIN audience b ON s.related_episode_id = b.episode_id),
+related AS (
+  SELECT episode_id, row_number() OVER (PARTITION BY episode_id
+      ORDER BY similarity DESC, shared_listeners DESC, related_episode_id) AS rank,
+    related_episode_id, shared_listeners, similarity
+  FROM alike QUALIFY rank <= 10)"""
+
+RELATED_EPISODES_SQL = f"{MODEL_CTES}, {_COMPLETIONS}, {_RELATED} SELECT * FROM related"
+
+RECOMMEND_EPISODES_SQL = f"""{MODEL_CTES}, {_COMPLETIONS}, {_RELATED},
+votes AS (
+  SELECT c.user_id, r.related_episode_id AS episode_id, count(*) AS votes, max(r.similarity) AS best_similarity
+  FROM completions c JOIN related r ON c.episode_id = r.episode_id
+  WHERE c.user_id IN (SELECT user_id FROM stg_users)
+    AND NOT EXISTS (SELECT 1 FROM stg_events e WHERE e.user_id = c.user_id AND e.episode_id = r.related_episode_id)
+  GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, best_similarity DESC, episode_id) AS rank,
+  episode_id, votes, best_similarity
+FROM votes QUALIFY rank <= 5"""
+
+EPISODE_CHART_HISTORY_SQL = _q("""
+SELECT analysis_date, chart_rank, episode_id, episode_title, podcast_id, total_completions,
+  (SELECT p.chart_rank FROM charts p WHERE p.analysis_date = c.analysis_date - INTERVAL 7 DAY
+     AND p.episode_id = c.episode_id AND p.episode_title IS NOT DISTINCT FROM c.episode_title
+     AND p.podcast_id IS NOT DISTINCT FROM c.podcast_id) AS previous_rank,
+  (SELECT count(*) FROM charts p WHERE p.analysis_date <= c.analysis_date
+     AND p.episode_id = c.episode_id AND p.episode_title IS NOT DISTINCT FROM c.episode_title
+     AND p.podcast_id IS NOT DISTINCT FROM c.podcast_id) AS weeks_on_chart
+FROM charts c
+""", """charts AS (
+  SELECT CAST(d AS DATE) AS analysis_date, row_number() OVER (PARTITION BY d
+      ORDER BY count(*) DESC, e.episode_id NULLS LAST, e.title NULLS LAST, e.podcast_id NULLS LAST) AS chart_rank,
+    e.episode_id, e.title AS episode_title, e.podcast_id, count(*) AS total_completions
+  FROM generate_series(DATE '2024-01-10', DATE '2024-05-01', INTERVAL 7 DAY) g(d)
+    JOIN fact f ON f.completed_episode = 1 AND f.session_date BETWEEN d - INTERVAL 7 DAY AND d
+    JOIN dim_episodes e ON f.episode_id = e.episode_id
+  GROUP BY d, e.episode_id, e.title, e.podcast_id QUALIFY chart_rank <= 10)""")
+
+NEW_RELEASE_NOTIFICATIONS_SQL = f"""{MODEL_CTES},
+ages AS ({EPISODE_AGE_SQL.replace(MODEL_CTES, '')}),
+catalogue AS (SELECT DISTINCT podcast_id, episode_id FROM ages),
+new AS (SELECT DISTINCT podcast_id, episode_id FROM ages WHERE days_since_release BETWEEN 0 AND 14)
+SELECT e.user_id, n.podcast_id, n.episode_id, count(DISTINCT e.episode_id) AS completed_episodes
+FROM new n JOIN catalogue c ON n.podcast_id = c.podcast_id JOIN stg_events e ON e.episode_id = c.episode_id
+WHERE e.event_type = 'complete' AND e.user_id IN (SELECT user_id FROM stg_users)
+  AND NOT EXISTS (SELECT 1 FROM stg_events t WHERE t.user_id = e.user_id AND t.episode_id = n.episode_id)
+GROUP BY ALL"""
+
+_REPORTS = {
+    "top_episodes_past_7_days": TOP_EPISODES_PAST_7_DAYS_SQL,
+    "listen_through_rate_by_country": LISTEN_THROUGH_RATE_BY_COUNTRY_SQL,
+    "power_users_analysis": POWER_USERS_ANALYSIS_SQL,
+    "additional_insights": ADDITIONAL_INSIGHTS_SQL,
+    "country_engagement": COUNTRY_ENGAGEMENT_SQL,
+    "episode_performance_dashboard": EPISODE_PERFORMANCE_DASHBOARD_SQL,
+}
+REFRESH_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, DATE '2024-05-01' AS analysis_date, (SELECT count(*) FROM ({statement})) AS row_count"
+    for name, statement in _REPORTS.items()
+)
+
+_ALL_CHECKS = " UNION ALL ".join(_check_sql(*c) for c in _STAGING_CHECKS + _INTERMEDIATE_CHECKS + _MART_CHECKS)
+
+REFRESH_QUALITY_CHECKS_SQL = f"""
+SELECT n.relation, n.check_name, o.failures AS previous_failures, n.failures, n.status,
+  n.status = 'fail' AND o.status <> 'fail' AS newly_failing
+FROM ({UNION_CTES} {_ALL_CHECKS}) n JOIN ({MODEL_CTES} {_ALL_CHECKS}) o USING (relation, check_name)"""
+
+_TABLES = {"stg_events": "stg_events", "stg_users": "stg_users", "stg_episodes": "stg_episodes",
+           "int_events_enriched": "int_events_enriched", "int_session_metrics": "int_session_metrics",
+           "dim_users": "dim_users", "dim_episodes": "dim_episodes", "fact_listening_sessions": "fact",
+           "mart_daily_user_activity": "daily"}
+_ROW_COUNTS = " UNION ALL ".join(f"SELECT '{name}' AS relation, count(*) AS n FROM {t}" for name, t in _TABLES.items())
+
+PROCESS_EVENT_DELIVERY_SQL = f"""
+SELECT relation, any_value(n.n) AS row_count, any_value(o.n) AS previous_row_count, count(c.check_name) AS checks,
+  count(CASE WHEN c.status = 'fail' THEN 1 END) AS failed_checks, count(CASE WHEN c.status = 'warn' THEN 1 END) AS warned_checks,
+  CASE WHEN failed_checks > 0 THEN 'fail' WHEN warned_checks > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM ({UNION_CTES} {_ROW_COUNTS}) n JOIN ({MODEL_CTES} {_ROW_COUNTS}) o USING (relation)
+  LEFT JOIN ({UNION_CTES} {_ALL_CHECKS}) c USING (relation)
+GROUP BY relation"""

@@ -1,9 +1,10 @@
 """Jobs that read the raw tables of a delivery folder and return their result as a DataFrame.
 
 Every job takes ``(spark, source_dir)``: ``source_dir`` holds ``event_logs``, ``event_updates``,
-``users`` and ``episodes`` as Parquet. Jobs that store tables write them under a fresh folder in
-the session's warehouse and return the stored table read back. The clock is fixed per run
-(:class:`earshot.config.Clock`), never read from the wall.
+``users`` and ``episodes`` as Parquet. Jobs that build tables replace them in the session's warehouse
+and return the stored table. Jobs that carry tables through several deliveries, or keep them by a stream,
+begin them in a folder of their own. The clock is fixed per run (:class:`earshot.config.Clock`), never
+read from the wall.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CLOCK, Clock
-from earshot.operators import approx, incremental, profiles, quality, reports, sessions, staging
-from earshot.plans import marts
+from earshot.operators import approx, profiles, quality, refresh, related, releases, reports, sessions, staging
+from earshot.operators.backfill import BACKFILL_COLUMNS, backfill
+from earshot.operators.refresh import CurrentMarts
+from earshot.plans import deliveries, marts
 from earshot.plans.model import ListeningModel
-from earshot.session import new_progress_dir, new_run_dir, use_utc
+from earshot.session import new_progress_dir, new_run_dir, use_utc, warehouse_dir
 from earshot.sources.raw import RawSources
-from earshot.sources.tables import TableStore, publish_views
+from earshot.sources.tables import TableStore, publish_views, stored
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming import jobs as streaming
 
 
@@ -37,6 +41,11 @@ def model_for(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK
     return ListeningModel(raw_events, raw.users(), raw.episodes(), clock)
 
 
+def tables(spark: SparkSession) -> Warehouse:
+    """The stored tables of this session's warehouse, replaced by each run that builds them."""
+    return Warehouse(spark, f"{warehouse_dir(spark)}/earshot/tables")
+
+
 def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
@@ -47,20 +56,24 @@ def _store(spark: SparkSession, job: str) -> TableStore:
 def ingest_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the raw event delivery unchanged, read with its declared text schema."""
     use_utc(spark)
-    store = _store(spark, "ingest_raw_events")
-    store.write("raw_event_logs", RawSources(spark, source_dir).event_logs())
-    return store.read("raw_event_logs")
+    return tables(spark).replace("raw_event_logs", RawSources(spark, source_dir).event_logs())
 
 
 def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store accepted events for staging and rejected rows with their first broken rule."""
+    """Store accepted events for staging and rejected rows with their first broken rule.
+
+    The table ``event_validation`` reports how many rows were accepted and how many broke each rule.
+    """
     use_utc(spark)
     raw = RawSources(spark, source_dir).event_logs()
     accepted, rejected = staging.quarantine(raw)
-    store = _store(spark, "quarantine_invalid_events")
-    store.write("stg_events", accepted)
-    store.write("quarantined_events", rejected)
-    return store.read("quarantined_events")
+    change = tables(spark).change()
+    change.write("stg_events", accepted)
+    change.write("quarantined_events", rejected)
+    outcomes = change.read("stg_events").select(F.lit("accepted").alias("outcome")).unionByName(change.read("quarantined_events").select(F.col("reason").alias("outcome")))
+    change.write("event_validation", outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count")))
+    change.commit()
+    return change.read("quarantined_events")
 
 
 def stg_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,43 +140,40 @@ def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_users(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Store and return the user dimension (days since signup, lifecycle cohort)."""
-    return marts.store_dim_users(model_for(spark, source_dir, clock), _store(spark, "build_dim_users"))
+    return tables(spark).replace(marts.DIM_USERS, model_for(spark, source_dir, clock).dim_users)
 
 
 def build_dim_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the episode dimension (minutes, length category)."""
-    return marts.store_dim_episodes(model_for(spark, source_dir), _store(spark, "build_dim_episodes"))
+    return tables(spark).replace(marts.DIM_EPISODES, model_for(spark, source_dir).dim_episodes)
 
 
 def build_fact_listening_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the lifetime session fact."""
-    return marts.store_fact(model_for(spark, source_dir), _store(spark, "build_fact_listening_sessions"))
+    return tables(spark).replace(marts.FACT, model_for(spark, source_dir).fact, ["session_date"])
 
 
-def build_daily_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact and user dimension, then build the daily mart from the stored tables."""
-    model = model_for(spark, source_dir)
-    store = _store(spark, "build_daily_user_activity")
-    marts.store_dim_users(model, store)
-    marts.store_fact(model, store)
-    return marts.store_daily_activity(store)
+def build_daily_user_activity(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Store all marts, and return the daily one, built from the stored fact and user dimension."""
+    change = tables(spark).change()
+    marts.write_marts(model_for(spark, source_dir, clock), change)
+    change.commit()
+    return change.read(marts.DAILY)
 
 
 def build_marts(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Rebuild all four marts and publish them and the intermediate relations; returns row counts."""
-    return marts.build_marts(model_for(spark, source_dir, clock), _store(spark, "build_marts"))
+    return marts.build_marts(model_for(spark, source_dir, clock), tables(spark))
 
 
 def fact_listening_sessions_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the session fact at daily grain."""
-    store = _store(spark, "fact_listening_sessions_daily")
-    store.write("fact_listening_sessions_daily", model_for(spark, source_dir).fact_daily)
-    return store.read("fact_listening_sessions_daily")
+    return tables(spark).replace("fact_listening_sessions_daily", model_for(spark, source_dir).fact_daily, ["session_date"])
 
 
-def daily_user_activity_daily_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_user_activity_daily_grain(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The daily mart built from daily-grain sessions (listening credited to its own day)."""
-    return model_for(spark, source_dir).daily_activity_daily_grain
+    return model_for(spark, source_dir, clock).daily_activity_daily_grain
 
 
 # --- Reports -----------------------------------------------------------------------------------
@@ -186,9 +196,9 @@ def power_users_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.power_users_analysis(model_for(spark, source_dir).daily_activity)
 
 
-def additional_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+def additional_insights(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Podcast performance, cohort activity and engagement by length as labelled sections."""
-    m = model_for(spark, source_dir)
+    m = model_for(spark, source_dir, clock)
     return reports.additional_insights(m.fact, m.dim_episodes, m.daily_activity)
 
 
@@ -210,9 +220,9 @@ def podcast_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.podcast_performance(m.fact, m.dim_episodes, min_sessions=10)
 
 
-def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_activity(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Active users, mean daily episodes and minutes, power-user days and user-days per cohort."""
-    return reports.cohort_activity(model_for(spark, source_dir).daily_activity)
+    return reports.cohort_activity(model_for(spark, source_dir, clock).daily_activity)
 
 
 def engagement_by_length(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,20 +236,20 @@ def daily_listening_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_listening_summary(model_for(spark, source_dir).fact)
 
 
-def episode_age(spark: SparkSession, source_dir: str) -> DataFrame:
+def episode_age(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Days since release and content lifecycle stage of each catalogue episode."""
-    return model_for(spark, source_dir).episode_age
+    return model_for(spark, source_dir, clock).episode_age
 
 
-def episode_age_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+def episode_age_engagement(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Sessions, listeners, completions and mean rate per episode age category."""
-    m = model_for(spark, source_dir)
+    m = model_for(spark, source_dir, clock)
     return reports.episode_age_engagement(m.fact, m.episode_age)
 
 
-def country_cohort_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_cohort_engagement(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Users, user-days, power-user days, mean daily score and minutes per country and cohort."""
-    return reports.country_cohort_engagement(model_for(spark, source_dir).daily_activity)
+    return reports.country_cohort_engagement(model_for(spark, source_dir, clock).daily_activity)
 
 
 def user_listening_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,6 +314,47 @@ def resumed_listening_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.resumed_listening_share(model_for(spark, source_dir).fact)
 
 
+def episode_chart_history(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, charts: int = 17) -> DataFrame:
+    """Weekly top-ten charts up to the analysis date, with each entry's place a week before and weeks on the chart."""
+    build_marts(spark, source_dir, clock)
+    stored_tables = tables(spark)
+    return reports.episode_chart_history(stored_tables.read(marts.FACT), stored_tables.read(marts.DIM_EPISODES), clock.analysis_date, charts)
+
+
+def refresh_reports(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Rebuild the marts, run the six saved reports on them for one analysis date and store each result."""
+    build_marts(spark, source_dir, clock)
+    return marts.refresh_reports(tables(spark), clock)
+
+
+# --- Suggestions for listeners -----------------------------------------------------------------
+
+
+def _listened(model: ListeningModel) -> DataFrame:
+    """Who had which type of event for which episode; small beside the events."""
+    return stored(model.stg_events.select("event_type", "user_id", "episode_id").distinct())
+
+
+def related_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten episodes whose completing audience overlaps most with each episode's own."""
+    m = model_for(spark, source_dir)
+    return related.related_episodes(related.completions(m.stg_events, m.stg_episodes))
+
+
+def recommend_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five episodes new to each user, from those related to what the user completed."""
+    m = model_for(spark, source_dir)
+    listened = _listened(m)
+    completed = stored(related.completions(listened, m.stg_episodes))
+    return related.recommend_episodes(related.related_episodes(completed), completed, listened, m.stg_users)
+
+
+def new_release_notifications(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Users to tell of a new episode: they completed others of the podcast and haven't touched this one."""
+    m = model_for(spark, source_dir, clock)
+    return releases.new_release_notifications(m.stg_events, m.stg_users, m.episode_age)
+
+
 # --- Profiles and audits -----------------------------------------------------------------------
 
 
@@ -415,34 +466,27 @@ def check_mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.mart_checks(m.dim_users, m.dim_episodes, m.fact)
 
 
-def run_quality_checks(
-    spark: SparkSession,
-    source_dir: str,
-    clock: Clock = DEFAULT_CLOCK,
-    relation: str | None = None,
-    fail_on_error: bool = False,
-) -> DataFrame:
-    """The test run: build the marts, evaluate all 45 checks, store the results.
+def run_quality_checks(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, relation: str | None = None) -> DataFrame:
+    """The test run: build all relations, evaluate the 45 checks, store the results and return them.
 
-    With ``fail_on_error`` the run raises :class:`earshot.operators.quality.QualityCheckFailed`
-    after storing the results when any check fails ('warn' does not fail it).
+    With ``relation`` only what that relation needs is built, and only its results are returned and stored. A run with
+    a failing check also gives the warning :class:`earshot.operators.quality.QualityCheckFailed` ('warn' doesn't fail it).
     """
-    store = _store(spark, "run_quality_checks")
-    m = model_for(spark, source_dir, clock).materialize_events(store)
-    marts.build_marts(m, store)
-    dim_users, dim_episodes, fact = store.read(marts.DIM_USERS), store.read(marts.DIM_EPISODES), store.read(marts.FACT)
-    results = (
-        quality.staging_checks(m.stg_events, m.stg_users, m.stg_episodes, clock.now)
-        .unionByName(quality.intermediate_checks(m.events_enriched, m.session_metrics))
-        .unionByName(quality.mart_checks(dim_users, dim_episodes, fact))
-    )
-    if relation is not None:
-        results = results.filter(F.col("relation") == relation)
-    store.write("quality_results", results)
-    stored = store.read("quality_results")
-    if fail_on_error:
-        quality.assert_passing(stored)
-    return stored
+    change = tables(spark).change()
+    m = model_for(spark, source_dir, clock)
+    if relation is None:
+        m.materialize_events(change)
+        marts.write_marts(m, change)
+        built = {name: change.read(name) for name in marts.MARTS}
+    else:
+        built = {marts.DIM_USERS: m.dim_users, marts.DIM_EPISODES: m.dim_episodes, marts.FACT: m.fact}
+    relations = m.staged() | {"int_events_enriched": m.events_enriched, "int_session_metrics": m.session_metrics} | built
+    wanted = [name for name in quality.CHECKS if relation in (None, name)]
+    change.write("quality_results", reduce(DataFrame.unionByName, (quality.check(name, relations, clock.now) for name in wanted)))
+    change.commit()
+    results = change.read("quality_results")
+    quality.warn_of_failures(results)
+    return results
 
 
 # --- Incremental maintenance -------------------------------------------------------------------
@@ -451,36 +495,57 @@ BACKFILL_START = dt.date(2024, 4, 1)
 BACKFILL_END = dt.date(2024, 4, 30)
 
 
-def _incremental_marts(spark: SparkSession, source_dir: str, job: str) -> tuple[incremental.IncrementalMarts, ListeningModel]:
+def _new_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, job))
+
+
+def _refreshed(spark: SparkSession, source_dir: str, job: str, daily: bool) -> CurrentMarts:
+    """Marts built from event_logs, then refreshed with event_updates."""
     logs = model_for(spark, source_dir)
-    marts_ = incremental.IncrementalMarts(_store(spark, job), logs.stg_episodes, logs.dim_users)
-    return marts_, logs
+    kept = CurrentMarts(_new_warehouse(spark, job), logs.stg_episodes, logs.dim_users)
+    for delivery in ("event_logs", "event_updates"):
+        kept.take(model_for(spark, source_dir, events=delivery).distinct_events, delivery, daily)
+    return kept
 
 
 def merge_event_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store event_logs as distinct typed events, then merge event_updates into the store."""
-    logs = model_for(spark, source_dir)
-    updates = model_for(spark, source_dir, events="event_updates")
-    events = incremental.EventStore(_store(spark, "merge_event_deliveries"))
-    events.create(logs.distinct_events, "event_logs")
-    events.merge(updates.distinct_events, "event_updates")
-    return events.read().drop(incremental.DELIVERY)
+    """Store event_logs as distinct typed events, then add those of event_updates that aren't stored yet."""
+    warehouse = _new_warehouse(spark, "merge_event_deliveries")
+    for delivery in ("event_logs", "event_updates"):
+        change = warehouse.change()
+        refresh.merge_events(change, model_for(spark, source_dir, events=delivery).distinct_events)
+        change.commit(delivery)
+    return refresh.stored_events(warehouse)
 
 
 def refresh_sessions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from event_logs, then refresh only the sessions event_updates touches."""
-    marts_, _ = _incremental_marts(spark, source_dir, "refresh_sessions_incremental")
-    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs", daily=False)
-    marts_.apply(model_for(spark, source_dir, events="event_updates").distinct_events, "event_updates", daily=False)
-    return marts_.fact.read()
+    kept = _refreshed(spark, source_dir, "refresh_sessions_incremental", daily=False)
+    return kept.fact.read(kept.warehouse)
 
 
 def refresh_daily_activity_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts from event_logs, then refresh the user-days event_updates changes."""
-    marts_, _ = _incremental_marts(spark, source_dir, "refresh_daily_activity_incremental")
-    marts_.create(model_for(spark, source_dir).distinct_events, "event_logs")
-    marts_.apply(model_for(spark, source_dir, events="event_updates").distinct_events, "event_updates", daily=True)
-    return marts_.daily.read()
+    kept = _refreshed(spark, source_dir, "refresh_daily_activity_incremental", daily=True)
+    return kept.daily.read(kept.warehouse)
+
+
+def _processed(spark: SparkSession, source_dir: str, job: str, clock: Clock) -> DataFrame:
+    """Failure and row counts after event_updates arrived in a warehouse that held event_logs."""
+    warehouse = _new_warehouse(spark, job)
+    for delivery in ("event_logs", "event_updates"):
+        deliveries.process_delivery(warehouse, model_for(spark, source_dir, clock, events=delivery), delivery)
+    return warehouse.read(deliveries.COUNTS)
+
+
+def process_event_delivery(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Take a new delivery in, refresh the marts and check everything; rows and check status of each relation."""
+    return deliveries.relation_states(_processed(spark, source_dir, "process_event_delivery", clock))
+
+
+def refresh_quality_checks(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """All check results after a new delivery, beside those before it, without checking the history again."""
+    return deliveries.check_results(_processed(spark, source_dir, "refresh_quality_checks", clock))
 
 
 def backfill_session_dates(
@@ -489,11 +554,11 @@ def backfill_session_dates(
     """Store the fact from event_logs by session date, then rebuild one date range from both deliveries."""
     store = _store(spark, "backfill_session_dates")
     name = "fact_by_session_date"
-    stored = model_for(spark, source_dir).fact.select(*incremental.BACKFILL_COLUMNS)
+    stored = model_for(spark, source_dir).fact.select(*BACKFILL_COLUMNS)
     store.write(name, stored, partition_by=["session_date"])
     rebuilt = model_for(spark, source_dir, events="both").fact
-    incremental.backfill(store, name, rebuilt, start, end)
-    return store.read(name).select(*incremental.BACKFILL_COLUMNS)
+    backfill(store, name, rebuilt, start, end)
+    return store.read(name).select(*BACKFILL_COLUMNS)
 
 
 # --- Streaming ---------------------------------------------------------------------------------
@@ -508,9 +573,8 @@ def stream_clean_events(
     spark: SparkSession, source_dir: str, files_per_batch: int = streaming.FILES_PER_BATCH
 ) -> DataFrame:
     """Distinct typed events of the feed, stored micro-batch by micro-batch."""
-    store = _store(spark, "stream_clean_events")
     return streaming.clean_events_stream(
-        spark, _feed(spark, source_dir, files_per_batch), store, new_progress_dir(spark, "stream_clean_events")
+        _feed(spark, source_dir, files_per_batch), _new_warehouse(spark, "stream_clean_events"), new_progress_dir(spark, "stream_clean_events")
     )
 
 
@@ -519,11 +583,11 @@ def stream_session_metrics(
 ) -> DataFrame:
     """Lifetime sessions kept current from the feed, upserted by session group."""
     m = model_for(spark, source_dir)
-    marts_ = streaming.sessions_stream(
-        spark, _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _store(spark, "stream_session_metrics"),
+    kept = streaming.sessions_stream(
+        _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _new_warehouse(spark, "stream_session_metrics"),
         new_progress_dir(spark, "stream_session_metrics"), daily=False,
     )
-    return marts_.fact.read().select(*sessions.SESSION_COLUMNS)
+    return kept.fact.read(kept.warehouse).select(*sessions.SESSION_COLUMNS)
 
 
 def stream_daily_user_activity(
@@ -531,11 +595,11 @@ def stream_daily_user_activity(
 ) -> DataFrame:
     """The daily user activity mart kept current from the feed."""
     m = model_for(spark, source_dir)
-    marts_ = streaming.sessions_stream(
-        spark, _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _store(spark, "stream_daily_user_activity"),
+    kept = streaming.sessions_stream(
+        _feed(spark, source_dir, files_per_batch), m.stg_episodes, m.dim_users, _new_warehouse(spark, "stream_daily_user_activity"),
         new_progress_dir(spark, "stream_daily_user_activity"), daily=True,
     )
-    return marts_.daily.read()
+    return kept.daily.read(kept.warehouse)
 
 
 def stream_event_counts_per_window(
@@ -543,7 +607,7 @@ def stream_event_counts_per_window(
 ) -> DataFrame:
     """Distinct events and listeners per five-minute window and event type, from the feed."""
     return streaming.event_counts_stream(
-        spark, _feed(spark, source_dir, files_per_batch), _store(spark, "stream_event_counts_per_window"),
+        _feed(spark, source_dir, files_per_batch), _new_warehouse(spark, "stream_event_counts_per_window"),
         new_progress_dir(spark, "stream_event_counts_per_window"),
     )
 
@@ -587,8 +651,8 @@ def stream_sessions_with_restart(
     Both runs share one progress folder, so the second reads only what the first has not.
     """
     m = model_for(spark, source_dir)
-    store, progress = _store(spark, "stream_sessions_with_restart"), new_progress_dir(spark, "stream_sessions_with_restart")
+    warehouse, progress = _new_warehouse(spark, "stream_sessions_with_restart"), new_progress_dir(spark, "stream_sessions_with_restart")
     for deliveries in (("event_logs",), ("event_logs", "event_updates")):
         feed = _feed(spark, source_dir, files_per_batch, *deliveries)
-        kept = streaming.sessions_stream(spark, feed, m.stg_episodes, m.dim_users, store, progress)
-    return kept.fact.read()
+        kept = streaming.sessions_stream(feed, m.stg_episodes, m.dim_users, warehouse, progress)
+    return kept.fact.read(kept.warehouse)

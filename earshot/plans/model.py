@@ -91,6 +91,9 @@ class ListeningModel:
     def daily_activity_daily_grain(self) -> DataFrame:
         return activity.daily_user_activity(self.fact_daily, self.dim_users)
 
+    def staged(self) -> dict[str, DataFrame]:
+        return {"stg_events": self.stg_events, "stg_users": self.stg_users, "stg_episodes": self.stg_episodes}
+
     def materialize_events(self, store) -> "ListeningModel":
         """Store the staged and the distinct events once; base every later relation on them.
 
@@ -110,10 +113,4 @@ class ListeningModel:
 
     def relations(self) -> dict[str, DataFrame]:
         """Staging and intermediate relations under their published names."""
-        return {
-            "stg_events": self.stg_events,
-            "stg_users": self.stg_users,
-            "stg_episodes": self.stg_episodes,
-            "events_enriched": self.events_enriched,
-            "session_metrics": self.session_metrics,
-        }
+        return self.staged() | {"events_enriched": self.events_enriched, "session_metrics": self.session_metrics}

@@ -73,7 +73,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Deal an input that arrives in too few splits over ``partitions`` tasks; None leaves it as it is.
+    """Deal an input that arrives in too few splits over ``partitions`` tasks; None or 0 leaves it as it is.
 
     A delivery written as one large row group is otherwise read, parsed and pre-aggregated by a
     single task. Rows are hashed on all their columns, which keeps no hot user or episode together.
@@ -85,11 +85,12 @@ class RawSources:
     """The raw tables of one delivery folder, read lazily with their declared schemas.
 
     ``event_partitions`` deals the events out anew after reading, for deliveries in a few huge row
-    groups; by default their own splits stay.
+    groups. Without it the session's setting ``spark.earshot.eventPartitions`` counts; by default their own
+    splits stay.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", event_partitions: int | None = None):
-        self.event_partitions = event_partitions
+        self.event_partitions = event_partitions or int(spark.conf.get("spark.earshot.eventPartitions", "0"))
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.session import checkpoint_dir
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -24,7 +26,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as table ``name``, replacing all earlier contents."""
-        writer = _clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -32,7 +34,7 @@ class TableStore:
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions of table ``name`` that ``df`` has rows for."""
         (
-            _clustered(df, partition_by)
+            clustered(df, partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
@@ -40,7 +42,7 @@ class TableStore:
         )
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = _clustered(df, partition_by).write.mode("append")
+        writer = clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -59,7 +61,7 @@ class TableStore:
             raise
 
 
-def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows of a partitioned write by partition value, so each partition gets few files.
 
     The rebalance hint lets adaptive execution split a hot partition value over several tasks
@@ -73,3 +75,9 @@ def publish_views(frames: Mapping[str, DataFrame]) -> list[str]:
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return sorted(frames)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, kept in the shared checkpoint folder: computed once, and safe from lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -79,6 +79,13 @@ CASES = {
     "ingest_raw_events": (jobs.ingest_raw_events, sql.INGEST_RAW_EVENTS_SQL),
     "quarantine_invalid_events": (jobs.quarantine_invalid_events, sql.QUARANTINE_INVALID_EVENTS_SQL),
     "build_marts": (jobs.build_marts, sql.BUILD_MARTS_SQL),
+    "related_episodes": (jobs.related_episodes, sql.RELATED_EPISODES_SQL),
+    "recommend_episodes": (jobs.recommend_episodes, sql.RECOMMEND_EPISODES_SQL),
+    "new_release_notifications": (jobs.new_release_notifications, sql.NEW_RELEASE_NOTIFICATIONS_SQL),
+    "episode_chart_history": (jobs.episode_chart_history, sql.EPISODE_CHART_HISTORY_SQL),
+    "refresh_reports": (jobs.refresh_reports, sql.REFRESH_REPORTS_SQL),
+    "process_event_delivery": (jobs.process_event_delivery, sql.PROCESS_EVENT_DELIVERY_SQL),
+    "refresh_quality_checks": (jobs.refresh_quality_checks, sql.REFRESH_QUALITY_CHECKS_SQL),
 }
 
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.functions.parsing import parse_event_time
+from earshot.operators import refresh
 from earshot.plans import jobs
 from earshot.session import new_progress_dir, new_run_dir
 from earshot.sources.tables import TableStore
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming import jobs as streaming
 
 
@@ -34,16 +36,16 @@ def feed(sf0001, tmp_path_factory):
 def test_sessions_and_daily_mart_across_batches(spark, sf0001, feed):
     m = jobs.model_for(spark, sf0001)
     marts = streaming.sessions_stream(
-        spark, streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users,
-        TableStore(spark, new_run_dir(spark, "test_stream")), new_progress_dir(spark, "test_stream"), daily=True,
+        streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users,
+        Warehouse(spark, new_run_dir(spark, "test_stream")), new_progress_dir(spark, "test_stream"), daily=True,
     )
-    assert _sorted(marts.fact.read()) == _sorted(m.fact)
-    assert _sorted(marts.daily.read()) == _sorted(m.daily_activity)
+    assert _sorted(marts.fact.read(marts.warehouse)) == _sorted(m.fact)
+    assert _sorted(marts.daily.read(marts.warehouse)) == _sorted(m.daily_activity)
 
 
 def test_distinct_events_across_batches(spark, sf0001, feed):
     got = streaming.clean_events_stream(
-        spark, streaming.read_feed(spark, feed, files_per_batch=1), TableStore(spark, new_run_dir(spark, "test_stream_events")),
+        streaming.read_feed(spark, feed, files_per_batch=1), Warehouse(spark, new_run_dir(spark, "test_stream_events")),
         new_progress_dir(spark, "test_stream_events"),
     )
     assert _sorted(got) == _sorted(jobs.model_for(spark, sf0001).distinct_events)
@@ -51,7 +53,7 @@ def test_distinct_events_across_batches(spark, sf0001, feed):
 
 def test_window_counts_across_batches(spark, sf0001, feed):
     got = streaming.event_counts_stream(
-        spark, streaming.read_feed(spark, feed, files_per_batch=1), TableStore(spark, new_run_dir(spark, "test_stream_windows")),
+        streaming.read_feed(spark, feed, files_per_batch=1), Warehouse(spark, new_run_dir(spark, "test_stream_windows")),
         new_progress_dir(spark, "test_stream_windows"),
     )
     single = jobs.stream_event_counts_per_window(spark, sf0001)
@@ -69,12 +71,12 @@ def test_quality_counts_across_batches(spark, sf0001, feed):
 def test_restart_resumes_from_saved_progress(spark, sf0001, feed):
     """A second run over the same progress folder adds nothing."""
     m = jobs.model_for(spark, sf0001)
-    store = TableStore(spark, new_run_dir(spark, "test_stream_restart"))
+    warehouse = Warehouse(spark, new_run_dir(spark, "test_stream_restart"))
     progress = new_progress_dir(spark, "test_stream_restart")
     for _ in range(2):
-        marts = streaming.sessions_stream(spark, streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users,
-                                          store, progress)
-    assert _sorted(marts.fact.read()) == _sorted(m.fact)
+        marts = streaming.sessions_stream(
+            streaming.read_feed(spark, feed, files_per_batch=1), m.stg_episodes, m.dim_users, warehouse, progress)
+    assert _sorted(marts.fact.read(marts.warehouse)) == _sorted(m.fact)
 
 
 @pytest.fixture(scope="module")
@@ -109,12 +111,16 @@ def test_wrong_device_clocks_do_not_close_days(spark, sf0001, tmp_path):
     assert _sorted(many) == _sorted(one)
 
 
-def test_daily_mart_after_batches_without_it(spark, sf0001, feed):
+def test_daily_mart_after_batches_without_it(spark, sf0001):
     m = jobs.model_for(spark, sf0001)
-    store, events = TableStore(spark, new_run_dir(spark, "test_stale")), m.distinct_events
+    marts = refresh.CurrentMarts(Warehouse(spark, new_run_dir(spark, "test_stale")), m.stg_episodes, m.dim_users)
     for tag, daily in (("a", False), ("b", True)):
-        part = events.filter(f"pmod(hash(user_id), 2) = {int(daily)}")
-        for_part = spark.createDataFrame(part.collect(), part.schema)
-        marts = streaming.IncrementalMarts(store, m.stg_episodes, m.dim_users)
-        marts.apply(for_part, tag, daily=daily) if store.exists(marts.fact.name) else marts.create(for_part, tag, daily=daily)
-    assert _sorted(marts.daily.read()) == _sorted(m.daily_activity)
+        marts.take(m.distinct_events.filter(f"pmod(hash(user_id), 2) = {int(daily)}"), tag, daily)
+    assert _sorted(marts.daily.read(marts.warehouse)) == _sorted(m.daily_activity)
+
+
+def test_a_feed_without_files(spark, sf0001, tmp_path):
+    m = jobs.model_for(spark, sf0001)
+    marts = streaming.sessions_stream(
+        streaming.read_feed(spark, str(tmp_path)), m.stg_episodes, m.dim_users, Warehouse(spark, new_run_dir(spark, "test_no_feed")), new_progress_dir(spark, "test_no_feed"), daily=True)
+    assert marts.fact.read(marts.warehouse).count() == marts.daily.read(marts.warehouse).count() == 0
