@@ -51,11 +51,19 @@ def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.join(parts, ["group", "part"]).withColumn("pos", F.col("at") + F.col("shift")).drop("at", "part", "shift")
 
 
+def _digest(level: DataFrame) -> Column:
+    """A leaf's own digest, or that of a parent's children.
+
+    Parents don't store theirs: the optimizer would remember how it depends on every slot, and try all
+    combinations when slots are renamed.
+    """
+    return F.col("digest") if "digest" in level.columns else F.sha2(F.concat_ws("", *_SLOTS), 256)
+
+
 def _parents(nodes: DataFrame) -> DataFrame:
     slot = F.col("pos") % FANOUT
-    spread = nodes.groupBy("group", F.expr(f"(n + {FANOUT - 1}) div {FANOUT}").alias("n"), F.expr(f"pos div {FANOUT}").alias("pos")).agg(
-        *(F.max(F.when(slot == k, F.col("digest"))).alias(c) for k, c in enumerate(_SLOTS)))
-    return spread.withColumn("digest", F.sha2(F.concat_ws("", *_SLOTS), 256))
+    return nodes.groupBy("group", F.expr(f"(n + {FANOUT - 1}) div {FANOUT}").alias("n"), F.expr(f"pos div {FANOUT}").alias("pos")).agg(
+        *(F.max(F.when(slot == k, _digest(nodes))).alias(c) for k, c in enumerate(_SLOTS)))
 
 
 def _levels(nodes: DataFrame) -> list[DataFrame]:
@@ -68,7 +76,7 @@ def _levels(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _tops(levels: list[DataFrame]) -> DataFrame:
-    tops = [level.where("n = 1").select("group", "digest") for level in levels]
+    tops = [level.where("n = 1").select("group", _digest(level).alias("digest")) for level in levels]
     out = tops[0]
     for top in tops[1:]:
         out = out.union(top)
