@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.parsing import utc_date, utc_instant
 from earshot.functions.rounding import round_ratio
+from earshot.sources.tables import stored
 
 RAW_EVENT_COLUMNS = ("event_type", "user_id", "episode_id", "timestamp", "duration")
 
@@ -218,16 +219,18 @@ def listen_time_reconciliation(
 def late_event_report(stg_logs: DataFrame, stg_updates: DataFrame) -> DataFrame:
     """Size a new delivery by event date: rows, re-sent rows, new rows and touched sessions.
 
-    Re-sent detection is a null-safe semi join on the five typed values against the distinct
-    stored events; touched sessions are new rows whose (user, episode) already has events.
+    Of the history only sessions that the delivery has events of matter; they are kept once and asked twice.
+    Re-sent detection is a null-safe join on the five typed values; touched sessions are new rows whose
+    (user, episode) already has events.
     """
     cols = ["event_type", "user_id", "episode_id", "event_timestamp", "duration_seconds"]
-    stored = stg_logs.select(*cols).distinct().withColumn("resent", F.lit(True))
-    cond = [stg_updates[c].eqNullSafe(stored[c]) for c in cols]
-    marked = stg_updates.join(stored, cond, "left").select(
-        *[stg_updates[c] for c in cols], F.coalesce(stored["resent"], F.lit(False)).alias("resent")
+    delivered = stg_updates.select("user_id", "episode_id").distinct()
+    known = stored(stg_logs.select(*cols).join(delivered, ["user_id", "episode_id"], "left_semi").select(*cols).distinct()).withColumn("resent", F.lit(True))
+    cond = [stg_updates[c].eqNullSafe(known[c]) for c in cols]
+    marked = stg_updates.join(known, cond, "left").select(
+        *[stg_updates[c] for c in cols], F.coalesce(known["resent"], F.lit(False)).alias("resent")
     )
-    pairs = stg_logs.select("user_id", "episode_id").distinct().withColumn("existing", F.lit(True))
+    pairs = known.select("user_id", "episode_id").distinct().withColumn("existing", F.lit(True))
     marked = marked.join(pairs, ["user_id", "episode_id"], "left").withColumn(
         "event_date", utc_date(F.col("event_timestamp"))
     )

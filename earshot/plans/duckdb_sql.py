@@ -736,3 +736,33 @@ SELECT relation, any_value(n.n) AS row_count, any_value(o.n) AS previous_row_cou
 FROM ({UNION_CTES} {_ROW_COUNTS}) n JOIN ({MODEL_CTES} {_ROW_COUNTS}) o USING (relation)
   LEFT JOIN ({UNION_CTES} {_ALL_CHECKS}) c USING (relation)
 GROUP BY relation"""
+
+HOMEPAGE_AUDIENCES_SQL = f"""{MODEL_CTES}, {_COMPLETIONS},
+ages AS ({EPISODE_AGE_SQL.replace(MODEL_CTES, '')}),
+catalogue AS (SELECT DISTINCT podcast_id, episode_id FROM ages),
+new AS (SELECT DISTINCT podcast_id, episode_id FROM ages WHERE days_since_release BETWEEN 0 AND 14)
+SELECT DISTINCT n.podcast_id, n.episode_id, c.user_id
+FROM new n JOIN catalogue k ON n.podcast_id = k.podcast_id AND n.episode_id <> k.episode_id
+  JOIN completions c ON c.episode_id = k.episode_id"""
+
+EPISODE_SEARCH_INDEX_SQL = f"""{MODEL_CTES},
+terms AS (
+  SELECT DISTINCT lower(term) AS term, episode_id
+  FROM (SELECT episode_id, unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS term FROM stg_episodes)
+  WHERE regexp_matches(term, '[\\p{{L}}\\p{{Nd}}]')),
+heard AS (SELECT episode_id, count(DISTINCT user_id) AS listeners FROM stg_events GROUP BY episode_id)
+SELECT term, row_number() OVER (PARTITION BY term ORDER BY coalesce(listeners, 0) DESC, episode_id) AS search_rank,
+  episode_id, coalesce(listeners, 0) AS listeners, count(*) OVER (PARTITION BY term) AS term_episodes
+FROM terms LEFT JOIN heard USING (episode_id)"""
+
+LISTENING_SITTINGS_SQL = _q("""
+SELECT user_id, min(event_timestamp) AS sitting_start, max(event_timestamp) AS sitting_end, count(*) AS events,
+  count(DISTINCT episode_id) AS episodes,
+  count(DISTINCT CASE WHEN event_type = 'complete' THEN episode_id END) AS episodes_completed,
+  CAST(sum(CASE WHEN event_type IN ('play', 'complete') THEN coalesce(duration_seconds, 0) ELSE 0 END) AS BIGINT) AS total_listen_duration
+FROM (
+  SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_timestamp RANGE UNBOUNDED PRECEDING) AS sitting
+  FROM (SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp)
+          <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+        FROM distinct_events WHERE event_timestamp IS NOT NULL))
+GROUP BY user_id, sitting""")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CLOCK, Clock
-from earshot.operators import approx, profiles, quality, refresh, related, releases, reports, sessions, staging
+from earshot.operators import approx, forecast, profiles, quality, refresh, related, releases, reports, search, sessions, sittings, staging
 from earshot.operators.backfill import BACKFILL_COLUMNS, backfill
 from earshot.operators.refresh import CurrentMarts
 from earshot.plans import deliveries, marts
@@ -355,6 +355,28 @@ def new_release_notifications(spark: SparkSession, source_dir: str, clock: Clock
     return releases.new_release_notifications(m.stg_events, m.stg_users, m.episode_age)
 
 
+def choose_homepage_episodes(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Ten new episodes that together interest the most listeners, each adding as many new ones as possible."""
+    m = model_for(spark, source_dir, clock)
+    return releases.choose_homepage_episodes(related.completions(m.stg_events, m.stg_episodes), m.episode_age)
+
+
+def build_episode_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the words of all episode titles with their episodes, most heard first."""
+    m = model_for(spark, source_dir)
+    return tables(spark).replace("episode_search_index", search.episode_search_index(m.stg_episodes, m.stg_events))
+
+
+def build_listening_sittings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return when each listener sat down to listen, over all episodes, and to how much."""
+    return tables(spark).replace("listening_sittings", sittings.listening_sittings(model_for(spark, source_dir).distinct_events))
+
+
+def forecast_listener_returns(spark: SparkSession, source_dir: str, forecast_date: dt.date = dt.date(2024, 4, 17)) -> DataFrame:
+    """How likely each recently active listener is to come back within two weeks of the forecast date."""
+    return forecast.listener_returns(model_for(spark, source_dir).stg_events, forecast_date)
+
+
 # --- Profiles and audits -----------------------------------------------------------------------
 
 

@@ -86,6 +86,8 @@ CASES = {
     "refresh_reports": (jobs.refresh_reports, sql.REFRESH_REPORTS_SQL),
     "process_event_delivery": (jobs.process_event_delivery, sql.PROCESS_EVENT_DELIVERY_SQL),
     "refresh_quality_checks": (jobs.refresh_quality_checks, sql.REFRESH_QUALITY_CHECKS_SQL),
+    "build_episode_search_index": (jobs.build_episode_search_index, sql.EPISODE_SEARCH_INDEX_SQL),
+    "build_listening_sittings": (jobs.build_listening_sittings, sql.LISTENING_SITTINGS_SQL),
 }
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from earshot.operators.quality import QualityCheckFailed
 from earshot.plans import jobs
 from worked_example import write_delivery
 
@@ -93,15 +94,17 @@ def test_engagement_by_length_and_podcasts(spark, delivery):
 
 
 def test_quality_run_has_ten_failing_checks(spark, delivery):
-    results = jobs.run_quality_checks(spark, delivery)
+    with pytest.warns(QualityCheckFailed, match="10 failing checks"):
+        results = jobs.run_quality_checks(spark, delivery)
     rows = {(r.relation, r.check_name): (r.failures, r.status) for r in results.collect()}
     assert len(rows) == 45
     failing = {k for k, (n, s) in rows.items() if s == "fail"}
     assert len(failing) == 10
     assert all(rows[k][0] == 1 for k in failing)
     assert ("fact_listening_sessions", "relationship:user_id") in failing
-    with pytest.raises(Exception, match="failing checks"):
-        jobs.run_quality_checks(spark, delivery, fail_on_error=True)
+    with pytest.warns(QualityCheckFailed, match="fact_listening_sessions"):
+        one = jobs.run_quality_checks(spark, delivery, relation="fact_listening_sessions")
+    assert {(r.check_name, r.failures) for r in one.collect()} == {(name, n) for (relation, name), (n, _) in rows.items() if relation == "fact_listening_sessions"}
 
 
 def test_incremental_refresh_equals_rebuild(spark, delivery):
