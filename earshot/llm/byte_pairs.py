@@ -30,7 +30,7 @@ from earshot.llm.tables import in_small_batches, read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 120_000, 64
+REMEMBERED, LONGEST = 240_000, 64
 _PIECES_AT_ONCE = 10_000
 #: Texts are encoded together up to about this many characters; a longer text goes alone.
 _CHARS_AT_ONCE = 1 << 18
@@ -85,6 +85,7 @@ class BytePairs:
         self.byte_pairs = np.array([[self.ranks.get(a + b, -1) for b in _BYTES] for a in _BYTES])
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as little-endian unsigned 32-bit numbers."""
@@ -148,10 +149,10 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         cut = [self.pieces(text) for text in texts]
-        distinct = set().union(*cut)
-        new = list(distinct.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:  # keep what these texts need
-            self.known = {piece: self.known[piece] for piece in distinct.intersection(self.known)}
+        new = set().union(*cut).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new.difference(again))
         for i in range(0, len(new), _PIECES_AT_ONCE):
             some = new[i : i + _PIECES_AT_ONCE]
             self.known.update(zip(some, self.merge([p.encode() for p in some])))
@@ -159,6 +160,8 @@ class BytePairs:
         for piece in new:
             if len(piece) > LONGEST:
                 del self.known[piece]
+        if len(self.known) > REMEMBERED // 2:  # what is in use comes back from there, the rest goes next time
+            self.older, self.known = self.known, {}
         return encoded
 
     def decode(self, ids: bytes) -> bytes:
@@ -170,8 +173,8 @@ def _coder(vocabulary: bytes, pattern: str) -> BytePairs:
     return BytePairs(vocabulary, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
-    """``id_col, ids, decoded`` of every row: token ids (little-endian unsigned 32-bit) and their bytes.
+def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN, decode: bool = True) -> DataFrame:
+    """``id_col, ids, decoded`` of every row: token ids (little-endian unsigned 32-bit) and, with ``decode``, their bytes.
 
     Null and empty texts have no tokens; repeated rows are encoded each; ids may be null. The text may
     hold any characters: names of special tokens are ordinary text.
@@ -188,7 +191,8 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
                 some = batch.slice(first, end - first)
                 first = end
                 ids = coder.encode([t or "" for t in some.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())], [id_col, "ids", "decoded"])
+                decoded = pa.array(map(coder.decode, ids), pa.binary()) if decode else pa.nulls(len(ids), pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary()), decoded], [id_col, "ids", "decoded"])
 
     rows = in_small_batches(docs).select(F.col(id_col), F.col(text_col).alias("text"))
     return rows.mapInArrow(each, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary, decoded binary")
