@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import words
-from earshot.llm.tables import in_small_batches, read, stored
+from earshot.llm.tables import free_disk, in_small_batches, read, stored
 
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES, MAX_RANGES = 24 << 20, 1 << 12
@@ -301,6 +301,7 @@ def _sampled(texts: DataFrame, ranges: int) -> tuple[DataFrame, Seating]:
         return [x or 0.0 for x in rows.agg(*(F.sum(F.col("sums")[i]) for i in range(n))).first()]
 
     opened = stored(texts.mapInArrow(_learnt(ranges), _ASK).groupBy("range").applyInArrow(_open(ranges), _SEATS))
+    free_disk(texts.sparkSession)  # the shuffled pairs
     pairs, state = opened.where("kind = 0"), opened.where("kind in (1, 4)")
     known = stored(opened.where("kind = 2").groupBy("range").applyInArrow(_known, _SEATS))
     (once, twice, n_pairs), (n_words,) = sums(pairs, 3), sums(known, 1)
@@ -310,6 +311,7 @@ def _sampled(texts: DataFrame, ranges: int) -> tuple[DataFrame, Seating]:
         chances = known.union(state.where("kind = 1")).groupBy("range").applyInArrow(_share(sweep, model), _SEATS)
         state = stored(pairs.union(state.where("kind = 4")).union(chances).groupBy("range").applyInArrow(_sweep(sweep, model, ranges), _SEATS))
         tables, shared = sums(state.where("kind = 4"), 2)
+        free_disk(texts.sparkSession)  # what the sweep before left
         model = Seating(discount, n_words, single + tables, shared)
     return state.where("kind = 4 and parts is not null"), model
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.session import checkpoint_dir
@@ -30,3 +32,12 @@ def stored(df: DataFrame) -> DataFrame:
     """The same rows, kept in the shared checkpoint folder so that no executor has to survive."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def free_disk(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files and checkpoints that no DataFrame needs any more.
+
+    It does so when the driver's JVM collects garbage, which a large heap may put off until a long job has ended.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -37,8 +37,8 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-#: Longest dictionary word, and what an unknown character costs against a word seen once.
-LONGEST, UNKNOWN = 20, 5.0
+#: Longest dictionary word, as long as a part of a host name can be, and what an unknown character costs against a word seen once.
+LONGEST, UNKNOWN = 63, 5.0
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -100,13 +100,13 @@ def judged(pages: DataFrame, rules: Sequence[Rule] = RULES, url_col: str = "url"
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != html_col)).alias("row"), host.alias("host"), path.alias("path"))
     numbers = F.regexp_replace(F.lower("path"), r"\d+", "0")
-    rows = stored(rows.withColumn("by", decided(F.col("host"), F.col("path"), rules)).withColumn("path_words", F.array_distinct(F.filter(F.split(numbers, r"[^\p{L}0]+"), lambda w: w != ""))))
+    rows = stored(rows.withColumn("by", decided(F.col("host"), F.col("path"), rules)).withColumn("path_words", F.filter(F.split(numbers, r"[^\p{L}0]+"), lambda w: w != "")))
     text = F.regexp_replace(F.lower(F.coalesce(html_col, F.lit(""))), r"<[^>]*>", " ")
     counts = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, LONGEST)).groupBy("word").count()
     kinds = stored(rows.groupBy("host", "path_words").agg(
         F.count(F.when(F.col("by.verdict") == "block", 1)).alias("block"), F.count(F.when(F.col("by.verdict") == "allow", 1)).alias("allow")))
     names = kinds.select("host").distinct().select("host", F.explode(F.split("host", r"[^\p{L}\p{N}]+")).alias("name"))
-    host_words = names.join(segmented(names, stored(counts)), "name").groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("host_words"))
+    host_words = names.join(segmented(names, stored(counts)), "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("host_words"))
     tokens = F.concat(F.transform("host_words", lambda w: F.concat(F.lit("host "), w)), F.transform("path_words", lambda w: F.concat(F.lit("path "), w)))
     bags = stored(kinds.join(host_words, "host").withColumn("tokens", tokens).drop("host_words"))
     each = bags.select("host", "path_words", "block", "allow", F.explode("tokens").alias("token"))
