@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.tables import stored
+from earshot.sources.tables import broadcast_if_small, stored
 
 
 def new_releases(episode_age: DataFrame, max_age: int = 14) -> DataFrame:
@@ -21,7 +21,7 @@ def new_release_notifications(stg_events: DataFrame, stg_users: DataFrame, episo
     """
     new = new_releases(episode_age, max_age)
     concerned = episode_age.select("podcast_id", "episode_id").distinct().join(new.select("podcast_id").distinct(), "podcast_id", "left_semi")
-    heard = (stg_events.join(concerned.select("episode_id").distinct(), "episode_id", "left_semi")
+    heard = (stg_events.join(broadcast_if_small(concerned.select("episode_id").distinct()), "episode_id", "left_semi")
              .groupBy("user_id", "episode_id").agg(F.max(F.col("event_type") == "complete").alias("completed")))
     fans = (heard.where("completed").join(concerned, "episode_id").groupBy("user_id", "podcast_id").agg(F.count(F.lit(1)).alias("completed_episodes"))
             .join(stg_users.select("user_id").distinct(), "user_id", "left_semi"))

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.session import checkpoint_dir
 
@@ -81,3 +82,9 @@ def stored(df: DataFrame) -> DataFrame:
     """The same rows, kept in the shared checkpoint folder: computed once, and safe from lost executors."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Store a narrow table and have joins send it to all tasks, unless it has more than ``rows`` rows."""
+    df = stored(df)
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
