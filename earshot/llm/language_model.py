@@ -420,9 +420,11 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     chunks, ranges = size // CHUNK_BYTES + 1, min(MAX_RANGES, size // RANGE_BYTES + 4)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
     seats, model = _sampled(dealt.where("learn").select("chunk", "learn", "text"), ranges)
-    # One plan, so that the texts, the asked pairs and the tables are shuffled once and read again.
     texts = dealt.groupBy("chunk")
-    served = texts.applyInArrow(_ask(0, ranges), _ASK).groupBy("range").cogroup(seats.groupBy("range")).applyInArrow(_serve(ranges, model), _ANSWER)
+    # Answers on pairs are kept before words are asked for: pairs take more disk than anything else, and can go now.
+    served = stored(texts.applyInArrow(_ask(0, ranges), _ASK).groupBy("range").cogroup(seats.groupBy("range")).applyInArrow(_serve(ranges, model), _ANSWER))
+    del seats
+    free_disk(docs.sparkSession)
     words_asked = texts.applyInArrow(_ask(1, ranges), _ASK).selectExpr("*", "cast(null as binary) tables", "cast(null as array<double>) sums")
     counted = words_asked.union(served.where("kind = 2")).groupBy("range").applyInArrow(_count(model), _ANSWER)
     sums = counted.where("kind = 3").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(4))).alias("sums"))

@@ -72,7 +72,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int =
     half = F.col("size") / 2
     finish = F.try_divide(F.col("epochs") * F.col("source_size") + F.col("served") - half, F.col("target"))
     queue = queue.withColumn("finish", F.coalesce(finish, F.lit(2.0))).withColumn("fits", (F.col("served") - half <= F.col("rest")) & (F.col("rest") > 0))
-    queue = queue.withColumn("wanted", F.when(F.col("fits"), F.col("size")).otherwise(0)).withColumn("part", F.least(F.floor(F.col("finish") * RANGES), F.lit(2 * RANGES)))
+    # Rows that can't be taken come last, in no order, so they needn't share a range.
+    part = F.when(F.col("fits"), F.least(F.floor(F.col("finish") * RANGES), F.lit(2 * RANGES))).otherwise(F.pmod("place", F.lit(RANGES)) + 2 * RANGES + 1)
+    queue = queue.withColumn("wanted", F.when(F.col("fits"), F.col("size")).otherwise(0)).withColumn("part", part)
     queue = _running(queue, [], "part", ["finish", "place", "id"], "wanted", "total")
     last = F.col("fits") & (F.col("total") - half <= F.lit(float(budget)))
     return queue.select("row", "size", "source_size", "target", (F.col("epochs") + last.cast("int")).cast("int").alias("copies"))
