@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from earshot.operators import reports
+from earshot.operators import releases, reports
 from earshot.plans import jobs
 
 
@@ -30,6 +30,16 @@ def test_top_episodes_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_events_of_other_podcasts_go_before_the_shuffle(spark, sf0001):
+    m = jobs.model_for(spark, sf0001)
+    lines = _plan(releases.new_release_notifications(m.stg_events, m.stg_users, m.episode_age)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "event_logs" in line]
+    for scan in scans:  # from each scan of events up: the filter comes before the first exchange
+        above = [line for line in lines[scan::-1] if "Exchange hashpartitioning" in line or "BroadcastHashJoin" in line]
+        assert "LeftSemi" in above[0]
+    assert scans
+
+
 def _exchange_children(plan: str, prefix: str) -> list[str]:
     """The operator line right below each Exchange whose partitioning starts with ``prefix``."""
     lines = plan.splitlines()
