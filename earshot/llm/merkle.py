@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.ranking import numbered
 from earshot.llm.tables import stored
 
 FANOUT = 16
@@ -39,16 +40,9 @@ def path_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda beside: F.concat(beside["left"], beside["right"])), ""), 256)
 
 
-def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Rows with their place ``pos`` in their group, from 0, and the group's row count ``n``."""
-    order = ["group", *order]
-    rows = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()))
-    rows = rows.withColumn("part", F.shiftright("at", 33))
-    whole = Window.partitionBy("group")
-    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy("group", "part").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
-             .select("group", "part", (F.coalesce(F.sum("rows").over(before), F.lit(0)) - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("n")))
-    return rows.join(parts, ["group", "part"]).withColumn("pos", F.col("at") + F.col("shift")).drop("at", "part", "shift")
+    return numbered(rows, "group", [F.col(c) for c in order], "pos", "n").withColumn("pos", F.col("pos") - 1)
 
 
 def _digest(level: DataFrame) -> Column:
@@ -120,8 +114,8 @@ def manifest(rows: DataFrame, columns: Sequence[str], id_col: str, group_col: st
     group = F.coalesce(F.concat(F.lit("="), F.col(f"`{group_col}`").cast("string")), F.lit(""))
     leaves = stored(rows.select(F.col(f"`{id_col}`").alias("id"), group.alias("group"), row_digest([F.col(f"`{c}`") for c in columns]).alias("digest"),
                                 row_digest([F.col(f"`{c}`") for c in other.values()]).alias("received_leaf")))
-    levels = _levels(_numbered(leaves, ["id", "digest"]))
-    subroots = _levels(_numbered(_tops(levels).select(F.lit("").alias("group"), F.col("group").alias("of"), "digest"), ["of"]))
+    levels = _levels(_numbered(leaves, "id", "digest"))
+    subroots = _levels(_numbered(_tops(levels).select(F.lit("").alias("group"), F.col("group").alias("of"), "digest"), "of"))
     root = _tops(subroots).first()
     tops = stored(_with_paths(subroots).select(F.col("of").alias("group"), F.col("digest").alias("subroot"), "path"))
     return _with_paths(levels, tops).select("id", F.expr("if(group = '', null, substring(group, 2))").alias("group"), F.col("digest").alias("leaf"), "received_leaf", "subroot",

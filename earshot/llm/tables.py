@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,10 @@ def free_disk(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files and checkpoints that no DataFrame needs any more.
 
     It does so when the driver's JVM collects garbage, which a large heap may put off until a long job has ended.
+    What hangs on the latest plan goes only after another query and a further collection, a moment later.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(3):
+        spark.range(1).count()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
