@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.parsing import utc_date, utc_instant
 from earshot.functions.rounding import round_ratio
-from earshot.sources.tables import stored
+from earshot.sources.tables import broadcast_if_small, stored
 
 RAW_EVENT_COLUMNS = ("event_type", "user_id", "episode_id", "timestamp", "duration")
 
@@ -106,15 +106,17 @@ def unknown_ids_report(stg_events: DataFrame, stg_users: DataFrame, stg_episodes
 
 
 def duplicate_key_report(stg_users: DataFrame, stg_episodes: DataFrame, fact: DataFrame) -> DataFrame:
-    """Every key occurring on two or more rows, with its occurrences and distinct row versions."""
+    """Every key occurring on two or more rows, with its occurrences and distinct row versions.
+
+    Repeated keys are few and are found first; only their rows are compared in full.
+    """
 
     def repeated(relation: str, key: str, df: DataFrame) -> DataFrame:
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        keys = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").select(key)
+        versions = df.join(broadcast_if_small(keys), key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         return (
-            versions.filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key_value"))
+            versions.groupBy(F.col(key).alias("key_value"))
             .agg(F.sum("copies").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
-            .filter(F.col("occurrences") >= 2)
             .select(F.lit(relation).alias("relation"), F.lit(key).alias("key_column"), "key_value", "occurrences",
                     "distinct_rows")
         )

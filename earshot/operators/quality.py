@@ -1,9 +1,8 @@
 """Declared data checks, evaluated as Spark aggregates.
 
-A check counts the rows (or values) that violate it. All row-level checks of one relation are
-evaluated together in a single aggregate over that relation (one scan); set-level checks --
-uniqueness, accepted values and referential integrity -- each add one grouped aggregate or anti
-join. The result has one row per (relation, check_name) with its failure count and status.
+A check counts the rows (or values) that violate it. All row-level checks of one relation, and those of
+accepted values, are evaluated together in a single aggregate over that relation (one scan);
+uniqueness and referential integrity each add one grouped aggregate or anti join. The result has one row per (relation, check_name) with its failure count and status.
 
 Check kinds:
 
@@ -68,6 +67,14 @@ def _row_violation(check: Check, now: dt.datetime | None) -> Column | None:
     return None
 
 
+def _failures(check: Check, now: dt.datetime | None) -> Column | None:
+    """The failures of a check as one of many aggregates over its relation; None for a check that needs its own."""
+    if check.kind == "accepted_values":
+        return F.count_distinct(F.when(~F.col(check.column).isin(*EVENT_TYPES), F.col(check.column)))
+    violation = _row_violation(check, now)
+    return None if violation is None else F.count_if(violation)
+
+
 def _result(relation: str, check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(relation).alias("relation"),
@@ -84,10 +91,10 @@ def evaluate(
     parents: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Failure counts of ``checks`` on ``df`` as (relation, check_name, failures, status)."""
-    row_checks = [c for c in checks if _row_violation(c, now) is not None]
+    row_checks = [c for c in checks if _failures(c, now) is not None]
     parts: list[DataFrame] = []
     if row_checks:
-        counts = df.agg(*[F.count_if(_row_violation(c, now)).alias(f"f{i}") for i, c in enumerate(row_checks)])
+        counts = df.agg(*[_failures(c, now).alias(f"f{i}") for i, c in enumerate(row_checks)])
         parts.append(
             counts.select(
                 F.inline(F.array(*[_result(relation, c, F.col(f"f{i}")) for i, c in enumerate(row_checks)]))
@@ -102,8 +109,6 @@ def evaluate(
                 df.filter(col.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
             )
             failures = failing.agg(F.count(F.lit(1)).alias("x"))
-        elif check.kind == "accepted_values":
-            failures = df.filter(col.isNotNull() & ~col.isin(*EVENT_TYPES)).agg(F.count_distinct(col).alias("x"))
         elif check.kind == "relationship":
             parent = (parents or {})[check.column].select(check.column).distinct()
             failures = (
