@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 
 import pyarrow.parquet as pq
@@ -111,6 +112,22 @@ def test_wrong_device_clocks_do_not_close_days(spark, sf0001, tmp_path):
     assert _sorted(many) == _sorted(one)
 
 
+def test_days_stay_open_until_the_watermark_passes_them(spark, tmp_path):
+    """Made-up events in three files. The second brings a repeat and an early event of an open day, and one of a day that is final."""
+    schema = "event_type string, user_id string, episode_id string, timestamp string, duration string"
+    files = ([("play", "u", "e", "2024-03-01 09:00:00", "10"), ("play", "u", "e", "2024-03-04 20:00:00", "20"), ("play", "u", "e", "2024-03-05 12:00:00", "30")],
+             [("play", "u", "e", "2024-03-04 20:00:00", "20"), ("pause", "u", "e", "2024-03-04 08:00:00", None), ("play", "u", "e", "2024-03-01 10:00:00", "40")],
+             [("play", "u", "e", "2024-03-09 00:00:00", "50")])
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    episodes = spark.createDataFrame([], "episode_id string, title string, podcast_id string, duration_seconds int")
+    got = streaming.daily_sessions_watermarked_stream(
+        streaming.read_feed(spark, f"{tmp_path}/feed", files_per_batch=1), episodes, dt.datetime(2024, 5, 2),
+        Warehouse(spark, new_run_dir(spark, "test_open_days")), new_progress_dir(spark, "test_open_days"))
+    days = sorted((str(r.session_date), r.play_events, r.pause_events, r.total_listen_duration) for r in got.collect())
+    assert days == [("2024-03-01", 1, 0, 10), ("2024-03-04", 1, 1, 20), ("2024-03-05", 1, 0, 30)]
+
+
 def test_daily_mart_after_batches_without_it(spark, sf0001):
     m = jobs.model_for(spark, sf0001)
     marts = refresh.CurrentMarts(Warehouse(spark, new_run_dir(spark, "test_stale")), m.stg_episodes, m.dim_users)
