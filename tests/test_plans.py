@@ -54,3 +54,12 @@ def test_hot_keys_are_pre_aggregated_before_every_shuffle(spark, sf0001):
     daily_plan = _plan(m.daily_activity)
     day_shuffles = _exchange_children(daily_plan, "user_id#")
     assert day_shuffles and all("HashAggregate" in c for c in day_shuffles)
+
+
+def test_repeated_events_are_looked_for_after_the_shuffle_only(spark, sf0001):
+    """Aggregated before it, the nearly distinct events of a large file would all stay in the memory of one task."""
+    m = jobs.model_for(spark, sf0001)
+    for df in (m.distinct_events, jobs.dedupe_events_by_key(spark, sf0001)):
+        lines = _plan(df).splitlines()
+        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert len(shuffles) == 1 and not any("Aggregate" in line for line in lines[shuffles[0]:])
