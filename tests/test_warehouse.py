@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +96,9 @@ def test_validation_counts(spark, sf0001):
     rejected = jobs.quarantine_invalid_events(spark, sf0001)
     counts = {r.outcome: r.row_count for r in jobs.tables(spark).read("event_validation").collect()}
     assert counts.pop("accepted") == jobs.stg_events(spark, sf0001).count() and sum(counts.values()) == rejected.count()
+
+
+def test_stored_files_are_packed_closely(spark, warehouse):
+    warehouse.replace("t", spark.range(3))
+    files = list(Path(warehouse.state().tables["t"][0].removeprefix("file:")).glob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files if pq.ParquetFile(f).metadata.num_rows)
