@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from earshot.config import Clock
 from earshot.operators import reports
 from earshot.operators.activity import daily_user_activity
+from earshot.operators.sessions import session_fact
 from earshot.plans.model import ListeningModel
-from earshot.sources.tables import publish_views
+from earshot.sources.tables import clustered, publish_views
 from earshot.sources.warehouse import Change, Warehouse
 
 DIM_USERS = "dim_users"
@@ -28,15 +29,16 @@ DAILY = "mart_daily_user_activity"
 MARTS = (DIM_USERS, DIM_EPISODES, FACT, DAILY)
 
 
-def write_fact(change: Change, fact: DataFrame, name: str = FACT) -> None:
-    change.write(name, fact, partition_by=["session_date"])
+def write_fact(change: Change, sessions: DataFrame, name: str = FACT) -> None:
+    """Write the fact of some sessions by date. They are gathered first, so its keys, rates and scores aren't shuffled."""
+    change.write(name, session_fact(clustered(sessions, ["session_date"])), ["session_date"], gather=False)
 
 
 def write_marts(model: ListeningModel, change: Change) -> None:
     """Write all four marts; they replace the earlier ones together when the change is committed."""
     change.write(DIM_USERS, model.dim_users)
     change.write(DIM_EPISODES, model.dim_episodes)
-    write_fact(change, model.fact)
+    write_fact(change, model.session_metrics)
     change.write(DAILY, daily_user_activity(change.read(FACT), change.read(DIM_USERS)))
 
 

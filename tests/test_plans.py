@@ -63,3 +63,13 @@ def test_repeated_events_are_looked_for_after_the_shuffle_only(spark, sf0001):
         lines = _plan(df).splitlines()
         shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
         assert len(shuffles) == 1 and not any("Aggregate" in line for line in lines[shuffles[0]:])
+
+
+def test_what_a_user_heard_on_one_day_stays_together(spark, sf0001):
+    """Else nearly each event would be shuffled to its session as a partial row of its own."""
+    shuffles = [line for line in _plan(jobs.model_for(spark, sf0001).distinct_events).splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(event_date#" in shuffles[0]
+
+
+def test_user_days_are_counted_without_copies_of_their_sessions(spark, sf0001):
+    assert "Expand" not in _plan(jobs.model_for(spark, sf0001).daily_activity)
