@@ -73,3 +73,10 @@ def test_what_a_user_heard_on_one_day_stays_together(spark, sf0001):
 
 def test_user_days_are_counted_without_copies_of_their_sessions(spark, sf0001):
     assert "Expand" not in _plan(jobs.model_for(spark, sf0001).daily_activity)
+
+
+def test_first_version_of_a_table_is_read_without_a_search_for_replaced_rows(spark, sf0001):
+    kept = jobs._refreshed(spark, sf0001, "test_plans", daily=False)
+    assert "Join" in _plan(kept.fact.read(kept.warehouse))
+    kept.compact()
+    assert "Join" not in _plan(kept.fact.read(kept.warehouse))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from earshot.operators import quality
+from earshot.plans import jobs
 
 
 def test_violation_rows(spark):
@@ -63,3 +64,11 @@ def test_length_profile_of_an_empty_catalogue(spark):
 
     empty = spark.createDataFrame([], "duration_seconds int")
     assert tuple(profiles.episode_length_profile(empty).first()) == (0, None, None, None, None, None)
+
+
+def test_enriched_events_are_counted_before_they_meet_the_catalogue(spark, sf0001):
+    m = jobs.model_for(spark, sf0001)
+    kinds = quality.enriched_kinds(m.distinct_events, m.stg_episodes)
+    assert kinds.count() < m.distinct_events.count()
+    results = lambda df: sorted(map(tuple, quality.counts("int_events_enriched", df).collect()))
+    assert results(kinds) == results(m.events_enriched)
