@@ -16,11 +16,13 @@ def listening_sittings(distinct_events: DataFrame, max_gap: dt.timedelta = dt.ti
 
     Events of one user in one time slot as long as the gap always belong together. They are added up first, so a
     user has at most one row for each slot when breaks are looked for, however many events an account sends.
+    Distinct events are dealt out by day, user and episode, so adding up by day, too, needs no shuffle.
     """
     gap = max_gap // dt.timedelta(microseconds=1)
     micros = F.unix_micros("event_timestamp")
     listened = F.when(F.col("event_type").isin("play", "complete"), F.coalesce("duration_seconds", F.lit(0))).otherwise(0)
-    slots = distinct_events.where(F.col("event_timestamp").isNotNull()).groupBy("user_id", F.floor(micros / gap).alias("slot"), "episode_id").agg(
+    # Slots are used twice. The join below asks for slots that aren't null; said here, both uses read and shuffle events alike, and so once.
+    slots = distinct_events.withColumn("slot", F.floor(micros / gap)).where("slot IS NOT NULL").groupBy("event_date", "user_id", "episode_id", "slot").agg(
         F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"), F.count(F.lit(1)).alias("events"),
         F.max((F.col("event_type") == "complete").cast("int")).alias("completed"), F.sum(listened.cast("long")).alias("listened"))
     in_order = Window.partitionBy("user_id").orderBy("slot")

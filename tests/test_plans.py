@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from earshot.operators import releases, reports
+from earshot.operators import releases, reports, sittings
 from earshot.plans import jobs
 
 
@@ -88,3 +88,11 @@ def _shuffles(df) -> list[str]:
 
 def test_repeated_events_are_found_without_a_table_of_all_events(spark, sf0001):
     assert "HashAggregate" not in _plan(jobs.model_for(spark, sf0001).distinct_events)
+
+
+def test_sittings_shuffle_the_events_once(spark, sf0001):
+    """Both uses of the time slots shuffle the same events in the same way, so that Spark does it once."""
+    df = sittings.listening_sittings(jobs.model_for(spark, sf0001).distinct_events)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") >= 1 and plan.count("Scan parquet") == 1
