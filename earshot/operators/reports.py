@@ -442,17 +442,20 @@ def weekly_active_listeners(fact: DataFrame) -> DataFrame:
 
 
 def signup_cohort_monthly_activity(daily: DataFrame) -> DataFrame:
-    """Active listeners and user-days per signup month and activity month."""
+    """Active listeners and user-days per signup month and activity month.
+
+    A user's active days of a month are the bits of one number, so no table of all user-days is held to count them.
+    """
     per_user = (
         daily.filter(F.col("session_date").isNotNull())
         .select(
             F.trunc("signup_date", "month").alias("signup_month"),
             F.trunc("session_date", "month").alias("activity_month"),
             "user_id",
-            "session_date",
+            F.expr("shiftleft(1, day(session_date) - 1)").alias("day"),
         )
         .groupBy("signup_month", "activity_month", "user_id")
-        .agg(F.count_distinct("session_date").alias("days"))
+        .agg(F.bit_count(F.bit_or("day")).alias("days"))
     )
     return per_user.groupBy("signup_month", "activity_month").agg(
         F.count(F.lit(1)).alias("active_users"),

@@ -96,3 +96,7 @@ def test_sittings_shuffle_the_events_once(spark, sf0001):
     df.collect()
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert plan.count("ReusedExchange") >= 1 and plan.count("Scan parquet") == 1
+
+
+def test_active_days_are_counted_without_a_table_of_all_user_days(spark, sf0001):
+    assert "distinct" not in _plan(jobs.signup_cohort_monthly_activity(spark, sf0001))
