@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from earshot.operators import releases, reports, sittings
+from earshot.operators import related, releases, reports, sittings
 from earshot.plans import jobs
 
 
@@ -100,3 +100,11 @@ def test_sittings_shuffle_the_events_once(spark, sf0001):
 
 def test_active_days_are_counted_without_a_table_of_all_user_days(spark, sf0001):
     assert "distinct" not in _plan(jobs.signup_cohort_monthly_activity(spark, sf0001))
+
+
+def test_best_pairs_are_chosen_before_they_are_compared(spark):
+    """Else all pairs of episodes would be held in memory to find the few that come twice."""
+    done = spark.createDataFrame([(f"u{u}", f"e{e}") for u in range(5) for e in range(6)], "user_id string, episode_id string")
+    lines = _plan(related.related_episodes(done)).splitlines()
+    merged = [i for i, line in enumerate(lines) if "max(similarity" in line]
+    assert merged and any("WindowGroupLimit" in line for line in lines[merged[-1]:])
