@@ -82,10 +82,6 @@ def test_first_version_of_a_table_is_read_without_a_search_for_replaced_rows(spa
     assert "Join" not in _plan(kept.fact.read(kept.warehouse))
 
 
-def _shuffles(df) -> list[str]:
-    return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning" in line]
-
-
 def test_repeated_events_are_found_without_a_table_of_all_events(spark, sf0001):
     assert "HashAggregate" not in _plan(jobs.model_for(spark, sf0001).distinct_events)
 
